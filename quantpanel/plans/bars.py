@@ -69,16 +69,16 @@ def bar_sync_plan(spark: SparkSession, data_dir: str, window_days: int = 180) ->
 
 
 BAR_SYNC_PLAN_SQL = """
-WITH asof AS (SELECT max(session_date) AS d FROM trading_days),
+WITH cal AS (SELECT max(session_date) AS d FROM trading_days),
 last AS (SELECT symbol, max(CAST(bar_time AT TIME ZONE 'UTC' AS DATE)) AS last_bar_date
          FROM bar_feed GROUP BY symbol),
 plan AS (
   SELECT l.symbol, last.last_bar_date,
-         CAST(coalesce(last.last_bar_date + INTERVAL 1 DAY, asof.d - INTERVAL 180 DAY) AS DATE)
+         CAST(coalesce(last.last_bar_date + INTERVAL 1 DAY, cal.d - INTERVAL 180 DAY) AS DATE)
            AS start_date,
-         asof.d AS end_date
-  FROM listings l CROSS JOIN asof LEFT JOIN last ON l.symbol = last.symbol
-  WHERE l.delisted_on IS NULL OR l.delisted_on > asof.d)
+         cal.d AS end_date
+  FROM listings l CROSS JOIN cal LEFT JOIN last ON l.symbol = last.symbol
+  WHERE l.delisted_on IS NULL OR l.delisted_on > cal.d)
 SELECT * FROM plan WHERE start_date <= end_date
 """
 
@@ -140,8 +140,8 @@ def payload_bars_in_range(spark: SparkSession, data_dir: str, retention_days: in
 PAYLOAD_BARS_CTE = """
 parsed AS (
   SELECT r.request_id, r.symbol, r.requested_at, r.start_date, r.end_date,
-         unnest(CAST(json_extract(r.body, '$.bars') AS STRUCT(t VARCHAR, o DOUBLE, h DOUBLE,
-                l DOUBLE, c DOUBLE, v DOUBLE)[])) AS b
+         unnest(json_transform(r.body, '{"bars": [{"t": "VARCHAR", "o": "DOUBLE",
+                "h": "DOUBLE", "l": "DOUBLE", "c": "DOUBLE", "v": "DOUBLE"}]}').bars) AS b
   FROM bar_requests r
   WHERE r.http_status = 200 AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'),
 bars AS (
