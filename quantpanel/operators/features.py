@@ -32,17 +32,11 @@ def trailing(rows: int) -> Window:
     return by_symbol().rowsBetween(1 - rows, 0)
 
 
-def momentum_col(window: int = 20) -> Column:
-    """``close[t] / close[t-w] - 1``; NULL on the first ``w`` rows."""
-    return finite_or_null(F.try_divide(F.col("close"), F.lag("close", window).over(by_symbol()))
-                          - F.lit(1.0))
-
-
-def log_return_col() -> Column:
-    """``ln close[t] - ln close[t-1]``; NULL when either close is not positive."""
-    prev = F.lag("close", 1).over(by_symbol())
-    ok = (F.col("close") > 0) & (prev > 0)
-    return F.when(ok, F.ln("close") - F.ln(prev))
+def momentum_frame(bars: DataFrame, window: int = 20) -> DataFrame:
+    base = bars.withColumn("_base", F.lag("close", window).over(by_symbol()))
+    ratio = F.try_divide(F.col("close"), F.col("_base")) - F.lit(1.0)
+    return base.select(*KEYS, ratio.alias("_ratio")).select(
+        *KEYS, finite_or_null("_ratio").alias("momentum"))
 
 
 def volatility_col(log_return: Column, window: int = 20) -> Column:
@@ -60,15 +54,17 @@ def liquidity_col(window: int = 20) -> Column:
 
 
 def momentum(bars: DataFrame, window: int = 20) -> DataFrame:
-    return bars.select(*KEYS, momentum_col(window).alias("momentum"))
+    return momentum_frame(bars, window)
 
 
 def log_return(bars: DataFrame) -> DataFrame:
-    return bars.select(*KEYS, log_return_col().alias("log_return"))
+    prev = bars.withColumn("_prev", F.lag("close", 1).over(by_symbol()))
+    ok = (F.col("close") > 0) & (F.col("_prev") > 0)
+    return prev.select(*KEYS, F.when(ok, F.ln("close") - F.ln("_prev")).alias("log_return"))
 
 
 def volatility(bars: DataFrame, window: int = 20) -> DataFrame:
-    with_ret = bars.select(*KEYS, log_return_col().alias("log_return"))
+    with_ret = log_return(bars)
     return with_ret.select(*KEYS, volatility_col(F.col("log_return"), window).alias("volatility"))
 
 
@@ -81,10 +77,11 @@ def liquidity(bars: DataFrame, window: int = 20) -> DataFrame:
 
 def gains_losses(bars: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Close-to-close gain and loss; both NULL on a symbol's first row."""
-    d = F.col("close") - F.lag("close", 1).over(by_symbol())
-    return bars.select(*KEYS, *(extra or []),
-                       F.when(d > 0, d).otherwise(F.when(d.isNotNull(), F.lit(0.0))).alias("gain"),
-                       F.when(d < 0, -d).otherwise(F.when(d.isNotNull(), F.lit(0.0))).alias("loss"))
+    with_prev = bars.withColumn("_prev", F.lag("close", 1).over(by_symbol()))
+    d = F.col("close") - F.col("_prev")
+    return with_prev.select(*KEYS, *(extra or []),
+                            F.when(d > 0, d).when(d.isNotNull(), F.lit(0.0)).alias("gain"),
+                            F.when(d < 0, -d).when(d.isNotNull(), F.lit(0.0)).alias("loss"))
 
 
 def _wilder_schema(df: DataFrame, dropped: list[str]) -> T.StructType:
@@ -140,15 +137,22 @@ def feature_columns(bars: DataFrame, momentum_window: int = 20, volatility_windo
     With ``liquidity_warmup_null`` the first window of liquidity is NULL
     instead of the row being kept with a value.
     """
-    rn = F.row_number().over(by_symbol())
-    stage1 = gains_losses(bars, extra=["close", "volume"]).select(
-        *KEYS, "gain", "loss",
-        momentum_col(momentum_window).alias("momentum"),
-        log_return_col().alias("log_return"),
-        liquidity_col(liquidity_window).alias("liquidity"),
-        rn.alias("_rn"))
+    w = by_symbol()
+    lagged = bars.select(*KEYS, "close", "volume",
+                         F.lag("close", 1).over(w).alias("_prev"),
+                         F.lag("close", momentum_window).over(w).alias("_base"),
+                         liquidity_col(liquidity_window).alias("liquidity"),
+                         F.row_number().over(w).alias("_rn"))
+    d = F.col("close") - F.col("_prev")
+    ratio = F.try_divide(F.col("close"), F.col("_base")) - F.lit(1.0)
+    log_ret = F.when((F.col("close") > 0) & (F.col("_prev") > 0),
+                     F.ln("close") - F.ln("_prev"))
+    stage1 = lagged.select(
+        *KEYS, "liquidity", "_rn", ratio.alias("_ratio"), log_ret.alias("log_return"),
+        F.when(d > 0, d).when(d.isNotNull(), F.lit(0.0)).alias("gain"),
+        F.when(d < 0, -d).when(d.isNotNull(), F.lit(0.0)).alias("loss"))
     stage2 = stage1.select(
-        *KEYS, "gain", "loss", "momentum",
+        *KEYS, "gain", "loss", finite_or_null("_ratio").alias("momentum"),
         volatility_col(F.col("log_return"), volatility_window).alias("volatility"),
         "liquidity", "_rn")
     smoothed = wilder_smooth(stage2, rsi_window)

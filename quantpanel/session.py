@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Heap for local-mode sessions, where the driver JVM runs every task.
+LOCAL_DRIVER_MEMORY = "8g"
+
 
 def build_session(master: str | None = None, app_name: str = "quantpanel",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -23,6 +26,8 @@ def build_session(master: str | None = None, app_name: str = "quantpanel",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -58,3 +63,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where an intermediate is read several times (scalar subqueries,
+    repeated joins): later stages read the stored result instead of
+    re-planning and recomputing the whole chain, and a lost executor only
+    costs the stored partitions.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
