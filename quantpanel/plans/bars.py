@@ -196,3 +196,29 @@ SELECT symbol, bar_time, open, high, low, close, volume, 'api' AS source FROM pa
 WHERE bar_time > (SELECT max(bar_time) FROM snap)
   AND symbol IN (SELECT symbol FROM snap)
 """
+
+
+def bar_stream_ingest(spark: SparkSession, data_dir: str, retention_days: int = 180,
+                      out_dir: str | None = None) -> DataFrame:
+    """Stream the landed bar feed into a stored bar table, one row per symbol
+    and bar time, newest delivery winning, under retention."""
+    from quantpanel.streaming.bar_ingest import ingest_available
+    root = out_dir or run_dir(spark, "bar_stream_ingest")
+    return ingest_available(spark, data_dir, f"{root}/bars", f"{root}/checkpoint",
+                            retention_days, file_glob="bar_feed.parquet")
+
+
+BAR_STREAM_INGEST_SQL = """
+SELECT symbol, bar_time,
+  CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+  CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+  CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+  CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+  CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+  received_at, feed_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, bar_time
+                                   ORDER BY received_at DESC, feed_seq DESC) AS rn
+      FROM bar_feed
+      WHERE bar_time >= (SELECT max(bar_time) FROM bar_feed) - INTERVAL 180 DAY)
+WHERE rn = 1
+"""

@@ -190,3 +190,22 @@ def run_daily_rebalance(spark: SparkSession, data_dir: str, model_path: str,
            .withColumn("stage_counts", F.lit(json.dumps(stage_counts))))
     out.write.mode("overwrite").parquet(f"{target}/run_summary")
     return spark.read.parquet(f"{target}/run_summary")
+
+
+def daily_rebalance_run(spark: SparkSession, data_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """Fit the return model on the folder's training rows, then run the daily
+    rebalance job with it; one row per account with the run's outcome."""
+    target = out_dir or run_dir(spark, "daily_rebalance_run")
+    cfg = models.TrainingConfig(model_type="gbt")
+    model = models.fit_final(modeling.training_rows(spark, data_dir), cfg)
+    bundle = models.ModelBundle(model=model, model_type=cfg.model_type,
+                                feature_columns=list(cfg.feature_columns), metrics={},
+                                config=models.config_dict(cfg), created_at=models.utc_now())
+    models.save_bundle(bundle, f"{target}/model")
+    return run_daily_rebalance(spark, data_dir, f"{target}/model", f"{target}/run")
+
+
+def daily_account_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report record of every account."""
+    return acct_plans.daily_account_report(spark, data_dir)
