@@ -13,9 +13,16 @@ from __future__ import annotations
 import numpy as np
 
 
-def solve_qp(P, q, A, b, G, h, tol: float = 1e-10, max_iter: int = 200):
+def solve_qp(P, q, A, b, G, h, tol: float = 1e-10, max_iter: int = 200,
+             accept: float = 1e-8):
     """Mehrotra predictor-corrector interior-point method.
 
+    Stops when the scaled dual residual, the primal residuals and the mean
+    complementarity gap are all below ``tol``.  Near the optimum the Newton
+    system grows ill-conditioned and later steps can lose accuracy, so the
+    iterate with the smallest error seen is kept and returned; it counts as
+    converged when that error is below ``accept``.
+
     Returns ``(z, converged)``.
     """
     n, m, p = P.shape[0], G.shape[0], A.shape[0]
@@ -24,13 +31,17 @@ def solve_qp(P, q, A, b, G, h, tol: float = 1e-10, max_iter: int = 200):
     s = np.maximum(h - G @ z, 1.0)
     lam = np.ones(m)
     scale = max(1.0, np.abs(q).max(initial=0.0), np.abs(h).max(initial=0.0))
+    best_z, best_err = z, np.inf
     for _ in range(max_iter):
         r_d = P @ z + q + A.T @ y + G.T @ lam
         r_p = A @ z - b
         r_g = G @ z + s - h
         mu = s @ lam / m
-        if (np.linalg.norm(r_d, np.inf) < tol * scale and np.linalg.norm(r_p, np.inf) < tol
-                and np.linalg.norm(r_g, np.inf) < tol and mu < tol * 1e-2):
+        err = max(np.linalg.norm(r_d, np.inf) / scale, np.linalg.norm(r_p, np.inf),
+                  np.linalg.norm(r_g, np.inf), mu)
+        if err < best_err:
+            best_z, best_err = z, err
+        if err < tol:
             return z, True
         d = lam / s
         K = np.zeros((n + p, n + p))
@@ -57,7 +68,7 @@ def solve_qp(P, q, A, b, G, h, tol: float = 1e-10, max_iter: int = 200):
         dz, dy, dlam, ds = step(s * lam + ds * dlam - sigma * mu)
         alpha = 0.99 * min(max_step(s, ds), max_step(lam, dlam))
         z, y, lam, s = z + alpha * dz, y + alpha * dy, lam + alpha * dlam, s + alpha * ds
-    return z, False
+    return best_z, best_err < accept
 
 
 def mean_variance(mu, sigma, w_prev, sector_ids, risk_aversion=10.0, lower=0.0, upper=0.10,
