@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantpanel.functions import finite_or_null
+from quantpanel.session import ship_package
 
 KEYS = ["symbol", "bar_time"]
 FEATURES = ["momentum", "volatility", "rsi", "liquidity"]
@@ -108,6 +109,7 @@ def wilder_smooth(df: DataFrame, window: int = 14, drop_inputs: bool = True) ->
         pdf["avg_loss"] = pdf["loss"].ewm(alpha=alpha, adjust=False).mean()
         return pdf[names]
 
+    ship_package(df.sparkSession)
     return df.groupBy("symbol").applyInPandas(smooth, schema)
 
 
