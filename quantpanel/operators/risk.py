@@ -7,8 +7,9 @@ exploded into exactly the positions it covers.  The panel date list is
 bounded by the calendar, so numbering it in one ordered window is cheap.
 
 Covariances come from a self-join of the centred panel on ``bar_time``
-summed per symbol pair; Ledoit-Wolf scalars are scalar subqueries over the
-same pair table, which Spark evaluates once and reuses.
+summed per symbol pair.  The Ledoit-Wolf intensity needs only three sums
+(a trace, a Frobenius norm and a fourth moment), computed without the pair
+table, so a portfolio's covariance can be restricted to its selected assets.
 """
 
 from __future__ import annotations
@@ -85,21 +86,52 @@ def sample_cov_shrunk_offdiag(panel: DataFrame, factor: float = 0.9) -> DataFram
                     .otherwise(cov * F.lit(factor)).alias("cov"))
 
 
-def ledoit_wolf(panel: DataFrame) -> DataFrame:
+def shrinkage_terms(x: DataFrame) -> tuple[int, int, float, float, float]:
+    """``(n, p, trace, frob, fourth)`` of the centred panel ``x``.
+
+    ``trace = tr(S)`` and ``frob = |S|_F^2`` for ``S = X'X / n``, and
+    ``fourth = sum_t |x_t|^4``.  None needs the symbol pairs: ``trace`` is a
+    sum of squares, ``fourth`` a per-date sum, and ``|X'X|_F = |XX'|_F`` comes
+    from the dates-by-dates Gram matrix, a self-join on symbol whose output
+    is bounded by the lookback (at most ``n^2`` dates pairs, aggregated
+    map-side) however many symbols the panel holds.
+    """
+    totals = x.agg(F.countDistinct("bar_time").alias("n"), F.countDistinct("symbol").alias("p"),
+                   F.sum(F.col("x") * F.col("x")).alias("sq")).first()
+    n, p = int(totals.n), int(totals.p)
+    if n == 0 or p == 0:
+        return n, p, 0.0, 0.0, 0.0
+    fourth = (x.groupBy("bar_time").agg(F.sum(F.col("x") * F.col("x")).alias("q"))
+              .agg(F.sum(F.col("q") * F.col("q"))).first()[0])
+    a = x.select("symbol", F.col("bar_time").alias("t"), F.col("x").alias("xt"))
+    b = x.select("symbol", F.col("bar_time").alias("u"), F.col("x").alias("xu"))
+    dates_gram = (a.join(b, "symbol", "inner").groupBy("t", "u")
+                  .agg(F.sum(F.col("xt") * F.col("xu")).alias("h")))
+    frob = dates_gram.agg(F.sum(F.col("h") * F.col("h"))).first()[0] / (n * n)
+    return n, p, float(totals.sq) / n, float(frob), float(fourth)
+
+
+def ledoit_wolf(panel: DataFrame, restrict_to: DataFrame | None = None) -> DataFrame:
     """Covariance shrunk toward a scaled identity with the Ledoit-Wolf (2004)
-    intensity: ``(1 - s) S + s m I`` with ``S = X'X / n``."""
+    intensity: ``(1 - s) S + s m I`` with ``S = X'X / n``.
+
+    The intensity always uses the whole panel.  With ``restrict_to`` (a
+    ``symbol`` column of a bounded selection, such as a top-k of assets) only
+    the pairs of those symbols are produced, so the pair table stays at
+    ``k^2`` rows instead of growing with the square of the universe.
+    """
     x = centred(panel)
-    n = panel.select(F.countDistinct("bar_time")).scalar()
-    p = panel.select(F.countDistinct("symbol")).scalar()
-    g = gram(x)
-    s_ij = F.col("g") / n
-    trace = g.filter(F.col("symbol_i") == F.col("symbol_j")).select(F.sum(s_ij)).scalar()
-    frob = g.select(F.sum(s_ij * s_ij)).scalar()
-    fourth = (x.groupBy("bar_time").agg(F.sum(F.col("x") * F.col("x")).alias("q"))
-              .select(F.sum(F.col("q") * F.col("q"))).scalar())
-    m = trace / p
-    d2 = frob / p - m * m
-    b2 = F.least(d2, (fourth / n - frob) / (n * p))
-    shrink = F.when(b2 == 0, F.lit(0.0)).otherwise(b2 / d2)
-    eye = F.when(F.col("symbol_i") == F.col("symbol_j"), shrink * m).otherwise(F.lit(0.0))
-    return g.select("symbol_i", "symbol_j", ((F.lit(1.0) - shrink) * s_ij + eye).alias("cov"))
+    n, p, trace, frob, fourth = shrinkage_terms(x)
+    m = trace / p if p else 0.0
+    d2 = frob / p - m * m if p else 0.0
+    b2 = min(d2, (fourth / n - frob) / (n * p)) if n and p else 0.0
+    shrink = 0.0 if b2 == 0 or d2 == 0 else b2 / d2
+    if restrict_to is not None:
+        # The selection is a top-k (at most the portfolio size), so it is
+        # broadcast into the semi-join that prunes the panel before pairing.
+        chosen = F.broadcast(restrict_to.select("symbol").distinct())
+        x = x.join(chosen, "symbol", "left_semi")
+    s_ij = F.col("g") / F.lit(float(max(n, 1)))
+    eye = F.when(F.col("symbol_i") == F.col("symbol_j"), F.lit(shrink * m)).otherwise(F.lit(0.0))
+    return gram(x).select("symbol_i", "symbol_j",
+                          ((F.lit(1.0 - shrink)) * s_ij + eye).alias("cov"))

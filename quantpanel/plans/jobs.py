@@ -147,12 +147,17 @@ def run_daily_rebalance(spark: SparkSession, data_dir: str, model_path: str,
     if gates_ok:
         merged = materialize(bar_plans.snapshot_merge(spark, data_dir))
         bars = merged.dropna(subset=bar_ops.BAR_VALUES)
-        features = materialize(feat.feature_matrix(bars))
+        per_symbol = materialize(port.latest_per_symbol(feat.feature_matrix(bars),
+                                                        count_col="_n_rows"))
+        newest = per_symbol.filter(
+            F.col("bar_time") == per_symbol.select(F.max("bar_time")).scalar())
         bundle = models.load_bundle(spark, model_path)
-        scored = modeling.score_features(features, bundle.model, bundle.feature_columns)
+        scored = modeling.score_features(newest.drop("_n_rows"), bundle.model,
+                                         bundle.feature_columns)
         latest = materialize(port.latest_scores(scored, BENCHMARK))
-        selected = port.select_top_assets(latest, max_assets)
-        cov = materialize(risk.ledoit_wolf(materialize(risk.return_panel(bars, 252, BENCHMARK))))
+        selected = materialize(port.select_top_assets(latest, max_assets))
+        cov = materialize(risk.ledoit_wolf(materialize(risk.return_panel(bars, 252, BENCHMARK)),
+                                           restrict_to=selected))
         book = acct_plans.book(spark, data_dir)
         funded = bal.filter(F.col("equity") > 0)
         weights = port.current_weights(book, bal)
@@ -171,7 +176,8 @@ def run_daily_rebalance(spark: SparkSession, data_dir: str, model_path: str,
         recon = reb.reconcile_positions(targets, book, bal, tolerance)
         summary = reb.rebalance_summary(bal, deltas, spark.read.parquet(f"{target}/order_tickets"),
                                         recon)
-        stage_counts.update({"bars": merged.count(), "features": features.count(),
+        n_features = per_symbol.agg(F.sum("_n_rows")).first()[0] or 0
+        stage_counts.update({"bars": merged.count(), "features": int(n_features),
                              "scores": latest.count()})
     else:
         summary = bal.select("account_id", F.lit("halted").alias("status"),

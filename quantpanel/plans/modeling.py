@@ -156,11 +156,26 @@ def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_features(fm, model, cfg.feature_columns)
 
 
+def newest_feature_rows(features: DataFrame) -> DataFrame:
+    """The feature rows at the newest bar time, benchmark included.
+
+    Features are cut to each symbol's newest row (one row per symbol, stored
+    once) before the newest time is found, so the feature windows run once
+    and only the newest cross-section is standardized and scored: scaling is
+    per bar time, so its scores equal those of scoring every row.
+    """
+    from quantpanel.operators.portfolio import latest_per_symbol
+    latest = materialize(latest_per_symbol(features))
+    return latest.filter(F.col("bar_time") == latest.select(F.max("bar_time")).scalar())
+
+
 def latest_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model scores at the newest bar time, the daily expected returns."""
     from quantpanel.operators.portfolio import latest_scores
-    scored = materialize(predict_scores(spark, data_dir))
-    return latest_scores(scored, BENCHMARK)
+    cfg = models.TrainingConfig(model_type="gbt")
+    model = _final_model(spark, data_dir, cfg)
+    newest = newest_feature_rows(feat.feature_matrix(clean(spark, data_dir)))
+    return latest_scores(score_features(newest, model, cfg.feature_columns), BENCHMARK)
 
 
 def model_artifact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ def stand_in_scores(features: DataFrame) -> DataFrame:
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = materialize(feat.feature_matrix(clean(spark, data_dir)))
-    return port.latest_scores(stand_in_scores(features), BENCHMARK)
+    features = feat.feature_matrix(clean(spark, data_dir))
+    latest = materialize(port.latest_per_symbol(stand_in_scores(features)))
+    return port.latest_scores(latest, BENCHMARK)
 
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +115,8 @@ LEDOIT_WOLF_COV_SQL = f"WITH {LEDOIT_WOLF_CTE.strip()} SELECT * FROM lw"
 
 
 def inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    selected = port.select_top_assets(scores(spark, data_dir), 50)
-    cov = risk.ledoit_wolf(panel(spark, data_dir))
+    selected = materialize(port.select_top_assets(scores(spark, data_dir), 50))
+    cov = risk.ledoit_wolf(panel(spark, data_dir), restrict_to=selected)
     bal = balances(spark, data_dir)
     weights = port.current_weights(book(spark, data_dir), bal)
     return port.optimizer_inputs(bal, selected, cov, weights)

@@ -43,6 +43,36 @@ def test_ledoit_wolf_matches_numpy_and_is_psd(spark, sf001):
     assert np.linalg.eigvalsh(mat.to_numpy()).min() > -1e-12
 
 
+def test_restricted_ledoit_wolf_equals_full_matrix_block(spark, sf001):
+    from quantpanel.operators import risk
+    panel = portfolio.return_panel(spark, sf001)
+    full = risk.ledoit_wolf(panel).toPandas().set_index(["symbol_i", "symbol_j"])["cov"]
+    symbols = sorted(panel.select("symbol").distinct().toPandas().symbol)[::3]
+    chosen = spark.createDataFrame([(s,) for s in symbols] + [("NOT_IN_PANEL",)], "symbol string")
+    part = risk.ledoit_wolf(panel, restrict_to=chosen).toPandas()
+    assert len(part) == len(symbols) ** 2
+    assert set(part.symbol_i) == set(symbols)
+    for row in part.itertuples():
+        assert row.cov == pytest.approx(full[(row.symbol_i, row.symbol_j)], rel=1e-10, abs=1e-15)
+
+
+def test_latest_per_symbol_keeps_each_newest_row(spark):
+    rows = spark.createDataFrame(
+        [("A", 1, 0.1), ("A", 3, 0.3), ("A", 2, None), ("B", 2, 0.5), ("C", 1, None)],
+        "symbol string, bar_time int, score double")
+    got = port.latest_per_symbol(rows, count_col="n").orderBy("symbol").collect()
+    assert [(r.symbol, r.bar_time, r.score, r.n) for r in got] == [
+        ("A", 3, 0.3, 3), ("B", 2, 0.5, 1), ("C", 1, None, 1)]
+
+
+def test_latest_scores_uses_newest_time_overall(spark):
+    rows = spark.createDataFrame(
+        [("A", 1, 0.1), ("A", 3, 0.3), ("B", 2, 0.5), ("IDX", 3, 9.0), ("C", 3, -0.2)],
+        "symbol string, bar_time int, score double")
+    got = sorted((r.symbol, r.score) for r in port.latest_scores(rows, "IDX").collect())
+    assert got == [("A", 0.3), ("C", -0.2)]
+
+
 def test_select_top_assets_examples(spark):
     df = spark.createDataFrame([("A", 0.05), ("B", 0.10), ("C", 0.03), ("D", 0.08), ("E", 0.02)],
                                "symbol string, score double")
