@@ -80,12 +80,26 @@ def repeated_keys(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 
 def assert_unique_keys(df: DataFrame, name: str, keys: list[str] | None = None) -> None:
-    """Raise if ``df`` has a repeated key (runs a small job)."""
+    """Raise now if ``df`` has a repeated key (runs a small job)."""
     dup = repeated_keys(df, keys).limit(1).collect()
     if dup:
         raise ValueError(f"{name} has repeated keys, for example {dup[0].asDict()}")
 
 
+def guard_unique_keys(df: DataFrame, name: str, keys: list[str] | None = None) -> DataFrame:
+    """``df`` unchanged, failing the query that reads it on a repeated key.
+
+    The check is a count over a window partitioned by the keys, inside the
+    same plan: input already partitioned by symbol (every per-symbol
+    feature or label) is neither shuffled nor computed a second time.
+    """
+    keys = keys or KEYS
+    n = F.count("*").over(Window.partitionBy(*keys))
+    ok = F.when(F.col("_key_rows") > 1,
+                F.raise_error(F.lit(f"{name} has repeated keys"))).otherwise(F.lit(True))
+    return df.withColumn("_key_rows", n).filter(ok).drop("_key_rows")
+
+
 def target_column(label_columns: list[str]) -> str:
     """The first excess-return label, else the first label column."""
     for c in label_columns:
@@ -100,11 +114,11 @@ def training_dataset(features: DataFrame, labels: DataFrame,
                      check_keys: bool = True) -> DataFrame:
     """Training rows: keys, features and the target renamed ``y_excess``.
 
-    Both inputs are checked for repeated keys first; a repeated key fails.
+    A repeated key in either input fails the query that reads the result.
     """
     if check_keys:
-        assert_unique_keys(features, "features")
-        assert_unique_keys(labels, "labels")
+        features = guard_unique_keys(features, "features")
+        labels = guard_unique_keys(labels, "labels")
     label_cols = [c for c in labels.columns if c not in KEYS]
     target = target_column(label_cols)
     feats = [c for c in features.columns if c not in KEYS]
@@ -113,4 +127,5 @@ def training_dataset(features: DataFrame, labels: DataFrame,
 
 
 __all__ = ["FEATURES", "forward_return", "excess_return", "rank_label", "class_label",
-           "training_frame", "training_dataset", "assert_unique_keys", "repeated_keys"]
+           "training_frame", "training_dataset", "assert_unique_keys", "guard_unique_keys",
+           "repeated_keys"]

@@ -63,12 +63,16 @@ def latest_delivery(feed: DataFrame, keep_order: bool = False) -> DataFrame:
 
 
 def clean_bars(feed: DataFrame) -> DataFrame:
-    """Deduplicated bars without rows lacking a price or the volume.
+    """Deduplicated bars without rows lacking a key, a price or the volume.
 
     Zero or negative prices and ``high < low`` are kept: they are facts of the
-    feed, and each feature decides how to treat them.
+    feed, and each feature decides how to treat them.  Keys are checked
+    before deduplication, which also gives every consumer of clean bars the
+    same plan up to the deduplicating shuffle, so a query that derives
+    features and labels from them shuffles the feed once.
     """
-    return latest_delivery(feed).dropna(subset=BAR_VALUES)
+    keyed = feed.filter(F.col("symbol").isNotNull() & F.col("bar_time").isNotNull())
+    return latest_delivery(keyed).dropna(subset=BAR_VALUES)
 
 
 def duplicate_keys(feed: DataFrame) -> DataFrame:

@@ -106,3 +106,20 @@ def test_features_ignore_future_bars(spark, sf0001):
     a = full.filter(f"bar_time < '{cut}'").toPandas().sort_values(KEYS).reset_index(drop=True)
     b = past.toPandas().sort_values(KEYS).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b)
+
+
+def test_training_dataset_refuses_repeated_keys(spark):
+    from quantpanel.operators import labels as lab
+    schema = "symbol string, bar_time int, momentum double"
+    feats = spark.createDataFrame([("A", 1, 0.1), ("A", 2, 0.2), ("B", 1, 0.3)], schema)
+    labels = spark.createDataFrame([("A", 1, 1.0), ("A", 2, 2.0), ("B", 1, 3.0)],
+                                   "symbol string, bar_time int, label_excess_h5 double")
+    rows = lab.training_dataset(feats, labels).orderBy("symbol", "bar_time").collect()
+    assert [(r.symbol, r.bar_time, r.y_excess) for r in rows] == [
+        ("A", 1, 1.0), ("A", 2, 2.0), ("B", 1, 3.0)]
+    # A repeated key whose twin has no label still fails the query.
+    repeated = feats.unionByName(spark.createDataFrame([("B", 1, 0.4)], schema))
+    with pytest.raises(Exception, match="features has repeated keys"):
+        lab.training_dataset(repeated, labels).collect()
+    with pytest.raises(Exception, match="labels has repeated keys"):
+        lab.training_dataset(feats, labels.unionByName(labels.limit(1))).collect()
