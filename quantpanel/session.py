@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
-import zipfile
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -79,31 +78,16 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-_SHIPPED_TO: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers.
-
-    Grouped pandas functions run in Python workers on the executors, and the
-    functions they call are imported there by module name.  Once per
-    application the package's source files are zipped on the driver and added
-    with ``SparkContext.addPyFile``, which copies the archive to every executor
-    (including ones that join later) and puts it on the workers' path, as
-    ``spark-submit --py-files`` would.
+    """Make this package's functions usable in the executors' Python workers.
+
+    Grouped pandas functions run in Python workers on the executors.  By
+    default their code is sent by reference (module and name), which only
+    works where the package is installed.  Registering the package with
+    PySpark's serializer sends the functions it defines by value instead, so
+    the workers need only PySpark, pandas and NumPy, and no file has to be
+    staged anywhere.
     """
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED_TO:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="quantpanel-pyfiles-"), "quantpanel.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, parent))
-    sc.addPyFile(archive)
-    _SHIPPED_TO.add(app)
+    import quantpanel
+
+    cloudpickle.register_pickle_by_value(quantpanel)
