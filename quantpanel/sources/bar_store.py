@@ -77,5 +77,5 @@ class BarStore:
             newest = latest.select(F.max("bar_time")).scalar()
             latest = latest.filter(F.col("bar_time") >= days_before(newest, retention_days))
         target = f"{self.root}/v{sequence:012d}-{uuid.uuid4().hex[:8]}"
-        (with_month(latest).repartition("month").write.mode("errorifexists")
-         .partitionBy("month").parquet(target))
+        # Written from the merge's shuffle, so each month is spread over many tasks.
+        with_month(latest).write.mode("errorifexists").partitionBy("month").parquet(target)

@@ -137,9 +137,13 @@ def snapshot_rows(feed: DataFrame, days: int = 365) -> DataFrame:
 
 
 def write_snapshot(bars: DataFrame, path: str) -> None:
-    """Write a month-partitioned Parquet snapshot, replacing any earlier one."""
-    (bars.repartition("month").write.mode("overwrite")
-     .partitionBy("month").parquet(path))
+    """Write a month-partitioned Parquet snapshot, replacing any earlier one.
+
+    Written straight from the deduplicating shuffle: every task writes its
+    share of each month, so a month is spread over as many tasks as the data
+    (no extra exchange, and no single task per month).
+    """
+    bars.write.mode("overwrite").partitionBy("month").parquet(path)
 
 
 def parse_payloads(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
