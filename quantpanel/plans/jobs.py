@@ -161,9 +161,9 @@ def run_daily_rebalance(spark: SparkSession, data_dir: str, model_path: str,
         book = acct_plans.book(spark, data_dir)
         funded = bal.filter(F.col("equity") > 0)
         weights = port.current_weights(book, bal)
-        inputs = port.optimizer_inputs(funded, selected, cov, weights)
         solutions = materialize(port.solve_problems(
-            inputs, symbol_sectors(table(spark, data_dir, "listings"))))
+            funded, selected, cov, weights, symbol_sectors(table(spark, data_dir, "listings")),
+            max_assets))
         final = port.finalize_weights(solutions)
         final.write.mode("overwrite").parquet(f"{target}/target_weights")
         targets = spark.read.parquet(f"{target}/target_weights").select(

@@ -43,7 +43,11 @@ def select_top_assets(spark: SparkSession, data_dir: str, max_assets: int = 50,
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(risk.return_panel(materialize(clean(spark, data_dir)), 252, BENCHMARK))
+    # The panel reads its input several times (date count, symbol count,
+    # complete dates); only the three columns it uses are stored for that.
+    closes = (clean(spark, data_dir).filter(F.col("symbol") != BENCHMARK)
+              .select("symbol", "bar_time", "close"))
+    return materialize(risk.return_panel(materialize(closes), 252, BENCHMARK))
 
 
 def return_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,17 +118,18 @@ lw AS (SELECT symbol_i, symbol_j,
 LEDOIT_WOLF_COV_SQL = f"WITH {LEDOIT_WOLF_CTE.strip()} SELECT * FROM lw"
 
 
-def inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def problem_parts(spark: SparkSession, data_dir: str):
+    """``(accounts, selected, cov, previous weights)`` of the portfolio step."""
     selected = materialize(port.select_top_assets(scores(spark, data_dir), 50))
-    cov = risk.ledoit_wolf(panel(spark, data_dir), restrict_to=selected)
+    cov = materialize(risk.ledoit_wolf(panel(spark, data_dir), restrict_to=selected))
     bal = balances(spark, data_dir)
     weights = port.current_weights(book(spark, data_dir), bal)
-    return port.optimizer_inputs(bal, selected, cov, weights)
+    return bal, selected, cov, weights
 
 
 def optimizer_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account scaled expected returns, covariance and previous weights."""
-    return inputs(spark, data_dir)
+    return port.optimizer_inputs(*problem_parts(spark, data_dir))
 
 
 def sectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +137,7 @@ def sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def solutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return port.solve_problems(inputs(spark, data_dir), sectors(spark, data_dir))
+    return port.solve_problems(*problem_parts(spark, data_dir), sectors(spark, data_dir))
 
 
 def mean_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
