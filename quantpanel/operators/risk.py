@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantpanel.operators.joins import broadcast_if_bounded
+
 
 def return_panel(bars: DataFrame, lookback: int = 252, exclude: str | None = "IDX",
                  forward_fill: bool = True) -> DataFrame:
@@ -127,9 +129,9 @@ def ledoit_wolf(panel: DataFrame, restrict_to: DataFrame | None = None) -> DataF
     b2 = min(d2, (fourth / n - frob) / (n * p)) if n and p else 0.0
     shrink = 0.0 if b2 == 0 or d2 == 0 else b2 / d2
     if restrict_to is not None:
-        # The selection is a top-k (at most the portfolio size), so it is
-        # broadcast into the semi-join that prunes the panel before pairing.
-        chosen = F.broadcast(restrict_to.select("symbol").distinct())
+        # A selection such as a top-k of assets is broadcast into the
+        # semi-join that prunes the panel before pairing.
+        chosen = broadcast_if_bounded(restrict_to.select("symbol").distinct(), 10_000)
         x = x.join(chosen, "symbol", "left_semi")
     s_ij = F.col("g") / F.lit(float(max(n, 1)))
     eye = F.when(F.col("symbol_i") == F.col("symbol_j"), F.lit(shrink * m)).otherwise(F.lit(0.0))

@@ -139,3 +139,14 @@ def test_portfolio_flow_invariants(spark, sf001):
     assert set(diag.account_id) == set(final.account_id)
     assert (diag.budget.sub(1).abs() < 1e-6).all()
     assert (inputs.mu.abs() <= 1 + 1e-12).all() and (inputs.sigma.abs() <= 1 + 1e-12).all()
+
+
+def test_broadcast_if_bounded_marks_only_small_sides(spark):
+    from quantpanel.operators.joins import broadcast_if_bounded
+    small = spark.range(5).withColumnRenamed("id", "k")
+    big = spark.range(50).withColumnRenamed("id", "k")
+    plan = lambda df: df._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in plan(broadcast_if_bounded(small, 5)).lower()
+    assert "broadcast" not in plan(broadcast_if_bounded(big, 5)).lower()
+    joined = spark.range(100).withColumnRenamed("id", "k").join(broadcast_if_bounded(big, 5), "k")
+    assert joined.count() == 50
