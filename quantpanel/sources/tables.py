@@ -92,5 +92,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table of ``data_dir`` with its declared schema."""
+    """Read one raw table of ``data_dir`` with its declared schema.
+
+    Every time in these tables is UTC, and dates, months and years are
+    derived from them, so the session time zone is set to UTC first.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

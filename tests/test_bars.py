@@ -36,3 +36,13 @@ def test_snapshot_export_rerun_replaces(spark, sf0001, tmp_path):
     n1 = bars.bar_snapshot_export(spark, sf0001, out_dir=out).count()
     n2 = bars.bar_snapshot_export(spark, sf0001, out_dir=out).count()
     assert n1 == n2 > 0
+
+
+def test_queries_use_utc_whatever_the_session_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        df = bars.bar_sync_plan(spark, sf001)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        check(df, bars.BAR_SYNC_PLAN_SQL, sf001, ["symbol"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
