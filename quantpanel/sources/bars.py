@@ -10,6 +10,8 @@ shuffle, so no single task ever receives all copies of a key.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,11 +93,14 @@ def duplicate_keys(feed: DataFrame) -> DataFrame:
 def bar_retention(feed: DataFrame, days: int = 180) -> DataFrame:
     """Rows no older than ``days`` before the newest bar of the whole table.
 
-    The newest bar time is a scalar subquery, so the cutoff is one value for
-    every symbol and the filter stays a plain predicate on the scan.
+    The newest bar time is found first (a scan of one column) and the cutoff
+    enters the plan as a literal, so it is pushed into the Parquet scan and
+    row groups older than the window are skipped by their statistics.
     """
-    newest = feed.select(F.max("bar_time")).scalar()
-    return feed.filter(F.col("bar_time") >= days_before(newest, days))
+    newest = feed.agg(F.max("bar_time")).first()[0]
+    if newest is None:
+        return feed.filter(F.lit(False))
+    return feed.filter(F.col("bar_time") >= F.lit(newest - timedelta(days=days)))
 
 
 def latest_bar_time(listings: DataFrame, feed: DataFrame) -> DataFrame:
