@@ -150,3 +150,50 @@ def test_broadcast_if_bounded_marks_only_small_sides(spark):
     assert "broadcast" not in plan(broadcast_if_bounded(big, 5)).lower()
     joined = spark.range(100).withColumnRenamed("id", "k").join(broadcast_if_bounded(big, 5), "k")
     assert joined.count() == 50
+
+
+def test_solve_problems_equals_direct_numpy_solves(spark):
+    rng = np.random.default_rng(11)
+    names = [f"S{i:02d}" for i in range(12)]
+    A = rng.normal(size=(12, 40))
+    cov = A @ A.T / 40
+    scores = rng.normal(size=12)
+    selected = spark.createDataFrame([(s, float(v)) for s, v in zip(names, scores)],
+                                     "symbol string, score double")
+    cov_df = spark.createDataFrame(
+        [(a, b, float(cov[i, j])) for i, a in enumerate(names) for j, b in enumerate(names)],
+        "symbol_i string, symbol_j string, cov double")
+    accounts = spark.createDataFrame([(1,), (2,), (3,)], "account_id bigint")
+    # Account 1 holds two selected symbols and one outside the selection; account 2
+    # holds nothing; account 3 has a position whose weight is unknown.
+    weights = spark.createDataFrame([(1, "S03", 0.2), (1, "S07", 0.05), (1, "OTHER", 0.5),
+                                     (3, "S01", None)],
+                                    "account_id bigint, symbol string, weight double")
+    sectors = spark.createDataFrame([(s, f"sec{i % 4}") for i, s in enumerate(names[:10])],
+                                    "symbol string, sector string")
+    got = port.solve_problems(accounts, selected, cov_df, weights, sectors).toPandas()
+    mu = scores / np.abs(scores).max()
+    sigma = cov / np.abs(cov).max()
+    sector = [f"sec{i % 4}" for i in range(10)] + ["UNK", "UNK"]
+    prev = {1: {"S03": 0.2, "S07": 0.05}, 2: {}, 3: {}}
+    assert sorted(got.account_id.unique()) == [1, 2, 3]
+    for acct, held in prev.items():
+        w_prev = np.array([held.get(s, 0.0) for s in names])
+        mv = mean_variance(mu, sigma, w_prev, sector)
+        ridge = ridge_weights(mu, sigma)
+        g = got[got.account_id == acct].set_index("symbol").loc[names]
+        np.testing.assert_allclose(g.w_prev.to_numpy(), w_prev)
+        assert g.sector.tolist() == sector
+        np.testing.assert_allclose(g.mv_weight.to_numpy(), mv, atol=1e-9)
+        np.testing.assert_allclose(g.ridge_weight.to_numpy(), ridge, atol=1e-12)
+
+
+def test_solve_problems_refuses_an_unbounded_selection(spark):
+    selected = spark.createDataFrame([(f"S{i}", 1.0) for i in range(4)], "symbol string, score double")
+    cov_df = spark.createDataFrame([(f"S{i}", f"S{i}", 1.0) for i in range(4)],
+                                   "symbol_i string, symbol_j string, cov double")
+    accounts = spark.createDataFrame([(1,)], "account_id bigint")
+    weights = spark.createDataFrame([], "account_id bigint, symbol string, weight double")
+    sectors = spark.createDataFrame([], "symbol string, sector string")
+    with pytest.raises(ValueError, match="more than 3 assets"):
+        port.solve_problems(accounts, selected, cov_df, weights, sectors, max_assets=3)
