@@ -211,7 +211,7 @@ def weekly_model_training(spark: SparkSession, data_dir: str, model_type: str =
 
 def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of a weekly training run: rows, symbols, folds, metrics, run
-    time and the gate verdict."""
+    time and the gate decision."""
     from quantpanel.plans.jobs import run_weekly_training
     return run_weekly_training(spark, data_dir, dry_run=True).report
 
