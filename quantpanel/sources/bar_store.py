@@ -11,11 +11,12 @@ partitioned by month so scans of recent bars prune old months.
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantpanel.sources.bars import BAR_KEYS, BAR_VALUES, days_before, latest_per_key, with_month
+from quantpanel.sources.bars import BAR_KEYS, BAR_VALUES, latest_per_key, with_month
 
 
 def _fs(spark: SparkSession, path: str):
@@ -74,8 +75,14 @@ class BarStore:
         merged = incoming if previous is None else previous.select(*cols).unionByName(incoming)
         latest = latest_per_key(merged, BAR_KEYS, self.order, BAR_VALUES).select(*cols)
         if retention_days is not None:
-            newest = latest.select(F.max("bar_time")).scalar()
-            latest = latest.filter(F.col("bar_time") >= days_before(newest, retention_days))
+            # Deduplication keeps every key, so the newest bar time of the
+            # merged table is that of its inputs: a one-column scan, not a
+            # second run of the merge.  As a literal the cutoff is pushed below
+            # the merge into both inputs' scans.
+            newest = merged.agg(F.max("bar_time")).first()[0]
+            if newest is not None:
+                cutoff = F.lit(newest - timedelta(days=retention_days))
+                latest = latest.filter(F.col("bar_time") >= cutoff)
         target = f"{self.root}/v{sequence:012d}-{uuid.uuid4().hex[:8]}"
         # Written from the merge's shuffle, so each month is spread over many tasks.
         with_month(latest).write.mode("errorifexists").partitionBy("month").parquet(target)

@@ -36,11 +36,6 @@ BAR_PAYLOAD = T.StructType([
 ])
 
 
-def days_before(ts: Column, days: int) -> Column:
-    """``ts`` minus a number of calendar days (UTC, so exactly 24 h each)."""
-    return ts - F.make_dt_interval(days=F.lit(days))
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
                    values: list[str]) -> DataFrame:
     """One row per key: the row largest in ``order`` (compared left to right).
