@@ -123,3 +123,29 @@ def test_training_dataset_refuses_repeated_keys(spark):
         lab.training_dataset(repeated, labels).collect()
     with pytest.raises(Exception, match="labels has repeated keys"):
         lab.training_dataset(feats, labels.unionByName(labels.limit(1))).collect()
+
+
+def test_scoring_the_newest_cross_section_equals_scoring_every_row(spark, sf001):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+    from pyspark.sql import functions as F
+
+    from quantpanel.operators import features as feat
+    from quantpanel.operators.portfolio import latest_scores
+    from quantpanel.plans import modeling
+    from quantpanel.plans.common import clean
+
+    fm = feat.feature_matrix(clean(spark, sf001))
+    cols = list(feat.FEATURES)
+    train = fm.withColumn("y", F.col("momentum") * 0.3 - F.col("volatility"))
+    model = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"),
+                             LinearRegression(labelCol="y", maxIter=5)]).fit(train)
+    every_row = latest_scores(modeling.score_features(fm, model, cols), "IDX")
+    newest = latest_scores(modeling.score_features(modeling.newest_feature_rows(fm), model, cols),
+                           "IDX")
+    a = sorted((r.symbol, r.score) for r in every_row.collect())
+    b = sorted((r.symbol, r.score) for r in newest.collect())
+    assert [s for s, _ in a] == [s for s, _ in b] and len(a) > 0
+    for (_, x), (_, y) in zip(a, b):
+        assert x == pytest.approx(y, rel=1e-12, abs=1e-12)
