@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quantpanel.llm.store import read
 from quantpanel.llm.text import blocks
-from quantpanel.llm.token_ids import TEXT_BYTES, TokenEncoder, tokenizer_path
+from quantpanel.llm.token_ids import TEXT_BYTES, tokenizer_path, worker_encoder
 from quantpanel.session import ship_package
 
 POOL = 1024  # examples that wait in a task at a time
@@ -138,7 +138,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
             ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "loss_tokens", "sequence_id", "offset"])
 
     def pack(batches):
-        encoder, packer, task = TokenEncoder(tokenizer), Packer(limits), TaskContext.get().partitionId()
+        encoder, packer, task = worker_encoder(tokenizer), Packer(limits), TaskContext.get().partitionId()
         for batch in batches:
             for block in blocks(batch.column(0), TEXT_BYTES):
                 ids, lengths = encoder.encode(block, end_id)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quantpanel.llm.files import new_file, open_file
 from quantpanel.llm.store import read
 from quantpanel.llm.text import blocks
-from quantpanel.llm.token_ids import TEXT_BYTES, TokenEncoder, tokenizer_path
+from quantpanel.llm.token_ids import TEXT_BYTES, tokenizer_path, worker_encoder
 from quantpanel.session import run_dir, ship_package
 
 END_ID = 2
@@ -160,7 +160,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     ship_package(docs.sparkSession)
 
     def write(batches):
-        encoder, writer = TokenEncoder(tokenizer), None
+        encoder, writer = worker_encoder(tokenizer), None
         for batch in batches:
             for block in blocks(batch.column(1), TEXT_BYTES):
                 writer = writer or TokenFileWriter(folder)

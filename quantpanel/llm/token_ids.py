@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow as pa
 from quantpanel.llm.text import Block
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-MAX_PIECES = 500_000  # in each of two generations that a task remembers
+MAX_PIECES = 400_000  # in each of two generations that a Python worker remembers
 TEXT_BYTES = 4 << 20  # of text per block, so that pieces repeat within it
 WORD = re.compile(rb" ?[!-~\xc3-\xe0\x80-\xbf]+")  # surely without inner white space
 
@@ -49,6 +51,19 @@ def piece_starts(block: Block) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def worker_encoder(path: str) -> TokenEncoder:
+    """This Python worker's encoder for a tokenizer.
+
+    Spark reuses workers, so later tasks profit from the pieces that earlier ones
+    have encoded.  Task functions arrive with fresh module globals each time; the
+    encoders are therefore kept in a module of their own.
+    """
+    home = sys.modules.setdefault("quantpanel_encoders", types.ModuleType("quantpanel_encoders"))
+    if path not in vars(home):
+        setattr(home, path, TokenEncoder(path))
+    return getattr(home, path)
+
+
 class TokenEncoder:
     """Encodes blocks of texts; special tokens in a text are ordinary text."""
 
