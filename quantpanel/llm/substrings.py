@@ -30,7 +30,7 @@ from quantpanel.operators.joins import broadcast_if_bounded
 from quantpanel.session import ship_package
 
 LENGTH = 50
-GRAM = 20                    # bytes of the first digit
+GRAM = 16                    # bytes of the first digit
 REACH = LENGTH - GRAM + 1    # places of the gram within a window
 GROUP_ROWS = 50_000          # suffix groups that a task compares at a time
 MAX_BROADCAST = 1_000_000    # ids of whole copies
@@ -82,10 +82,14 @@ def first_digits(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(runs, "digit long, doc_id long, place long")
 
 
-def suffix_groups(docs: DataFrame) -> DataFrame:
-    """The bytes of each run whose digit several documents have."""
+def suffix_groups(docs: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The bytes of each run whose digit several of the ``fresh`` documents have.
+
+    The texts come from ``docs``, all documents, whose shuffle by doc_id also
+    serves the removal at the end.
+    """
     group = Window.partitionBy("digit")
-    shared = (first_digits(docs).withColumns({"low": F.min("doc_id").over(group), "high": F.max("doc_id").over(group)})
+    shared = (first_digits(fresh).withColumns({"low": F.min("doc_id").over(group), "high": F.max("doc_id").over(group)})
               .where("low < high").groupBy(F.col("doc_id").alias("owner"))
               .agg(F.collect_list(F.struct("place", "digit")).alias("runs")))
 
@@ -107,7 +111,7 @@ def suffix_groups(docs: DataFrame) -> DataFrame:
                      pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(offsets), pa.py_buffer(data)])],
                     ["digit", "doc_id", "start", "bytes"])
 
-    return (docs.join(shared, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "runs")
+    return (docs.join(shared.hint("merge"), F.col("doc_id") == F.col("owner")).select("doc_id", "text", "runs")
             .mapInArrow(cut, "digit long, doc_id long, start long, bytes binary"))
 
 
@@ -160,7 +164,7 @@ def removed_ranges(docs: DataFrame) -> DataFrame:
     """Per document the byte ranges to remove: (owner, ranges)."""
     copies = stored(whole_copies(docs), "copies")
     fresh = docs.join(broadcast_if_bounded(copies.select("doc_id"), MAX_BROADCAST), "doc_id", "left_anti")
-    ranges = repeated_ranges(suffix_groups(fresh)).union(copies)
+    ranges = repeated_ranges(suffix_groups(docs, fresh)).union(copies)
     return ranges.groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
@@ -198,7 +202,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     none = F.expr("CAST(array() AS array<struct<start:long,end:long>>)")
-    return (docs.join(removed_ranges(docs), F.col("doc_id") == F.col("owner"), "left")
+    return (docs.join(removed_ranges(docs).hint("merge"), F.col("doc_id") == F.col("owner"), "left")
             .select("doc_id", "text", F.coalesce("ranges", none).alias("ranges"))
             .mapInArrow(report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
 
