@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 from quantpanel.llm.components import components
 from quantpanel.llm.store import read, stored
 from quantpanel.llm.text import Block, blocks, chain, mix
+from quantpanel.operators.joins import broadcast_if_bounded
 from quantpanel.session import ship_package
 
-SPARE = 2             # slices beyond d + 1, so that an agreeing one is rarely empty
 SEEDS = 4             # times that a set with too many empty slices is spread anew
+MAX_BROADCAST = 200_000
 SKETCH_BITS = 4096
 CHUNK = 1000          # nodes of a cluster that one task compares with each other
 
@@ -57,46 +59,73 @@ def size_bands(percent: int, largest: int) -> list[int]:
     return bounds
 
 
-def slice_keys(shingles: np.ndarray, bounds: list[int], percent: int) -> np.ndarray:
+def band_slices(bounds: list[int], percent: int) -> list[tuple[int, int]]:
+    """For each band the largest difference d between linked sets that meet there,
+    and the number of slices: more than d by the empty ones to expect, so that two
+    linked sets nearly always agree in one that is not empty."""
+    slices = [(0, 0)]
+    for smallest, upto in zip(bounds, bounds[2:]):
+        d = allowed_difference(2 * (upto - 1), percent)
+        n = d + 3
+        for _ in range(8):
+            empty = n * exp(-smallest / n)
+            n = d + 3 + ceil(empty + 3 * sqrt(empty))
+        slices.append((d, n))
+    return slices
+
+
+def slice_keys(shingles: np.ndarray, bounds: list[int], slices: list[tuple[int, int]]) -> np.ndarray:
     """Keys under which a set meets all sets that it may link with."""
     own, keys = bisect_right(bounds, len(shingles)) - 1, []
     for band in (own, own + 1):
-        d = allowed_difference(2 * (bounds[band + 1] - 1), percent)
+        d, n = slices[band]
         if d == 0:
             continue  # only equal sets link, and those are one node
-        n = d + 1 + SPARE
         for seed in range(SEEDS):
             spread = np.sort(mix(shingles + np.uint64(seed))) if seed else shingles
             place = ((spread >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(place, prepend=np.uint64(n)))
             parity = np.bitwise_xor.reduceat(spread, first)
             keys.append(mix(parity ^ mix(place[first] + np.uint64((band << 40) + (seed << 32)))))
-            # Sets that agree in empty slices only all have this many empty ones.
-            if n - len(first) < n - d:
-                break
+            if len(first) > d:
+                break  # of these, at least one agrees
     return np.concatenate([*keys, np.zeros(0, dtype=np.uint64)])
 
 
-def document_sketches(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document the size of its set, its node (equal for equal sets) and keys."""
-    bounds = size_bands(percent, 1 << 40)
+def set_nodes(sets: list[np.ndarray]) -> np.ndarray:
+    """One number per set, the same for equal sets."""
+    parity = np.array([np.bitwise_xor.reduce(s) if len(s) else 0 for s in sets], dtype=np.uint64)
+    return mix(parity ^ mix(np.array([len(s) for s in sets], dtype=np.uint64))).view(np.int64)
 
-    def sketch(batches):
+
+def document_nodes(docs: DataFrame, n: int) -> DataFrame:
+    """Per document the size of its set and its node."""
+    def nodes(batches):
         for batch in batches:
             for block in blocks(batch.column(1)):
                 sets = list(shingle_sets(block, n))
-                sizes = np.array([len(s) for s in sets], dtype=np.int64)
-                nodes = np.array([np.bitwise_xor.reduce(s) if len(s) else 0 for s in sets], dtype=np.uint64)
-                keys = [slice_keys(s, bounds, percent) if len(s) else s for s in sets]
-                offsets = np.cumsum([0, *map(len, keys)])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(block.first, len(block)), pa.array(sizes),
-                    pa.array(mix(nodes ^ mix(sizes.astype(np.uint64))).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))],
-                    ["doc_id", "n_shingles", "node", "keys"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, len(block)), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array(set_nodes(sets))], ["doc_id", "n_shingles", "node"])
+
+    return docs.select("doc_id", "text").mapInArrow(nodes, "doc_id long, n_shingles long, node long")
+
+
+def node_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """One row (node, key) per set and slice that it meets others in."""
+    bounds = size_bands(percent, 1 << 40)
+    slices = band_slices(bounds, percent)
+
+    def keyed(batches):
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                sets = [s for s in shingle_sets(block, n) if len(s)]
+                keys = [slice_keys(s, bounds, slices) for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(set_nodes(sets), [len(k) for k in keys]) if sets else [], pa.int64()),
+                     pa.array(np.concatenate([*keys, np.zeros(0, dtype=np.uint64)]).view(np.int64))], ["node", "key"])
 
-    return (docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-            .mapInArrow(sketch, "doc_id long, n_shingles long, node long, keys array<long>"))
+    return docs.select("text").mapInArrow(keyed, "node long, key long")
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -175,15 +204,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """One row per document: its set size and the smallest doc_id it reaches by
     links of at least ``percent`` per cent Jaccard similarity."""
     ship_package(docs.sparkSession)
-    sketches = stored(document_sketches(docs, words, percent), "sketches")
-    met = (sketches.where("size(keys) > 0").select("node", F.explode("keys").alias("key"))
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    nodes = stored(document_nodes(docs, words), "nodes")
+    met = (node_keys(docs, words, percent)
            .withColumn("before", F.lag("node").over(Window.partitionBy("key").orderBy("node")))
            .where("before <> node").select(F.col("before").alias("a"), F.col("node").alias("b")))
-    clusters = in_blocks(components(met))
-    holders = sketches.groupBy("node").agg(F.min("doc_id").alias("holder"))
-    texts = docs.select(F.col("doc_id").alias("holder"), "text").dropDuplicates(["holder"])
-    links = verified_links(clusters.join(holders, "node").join(texts, "holder"), words, percent)
-    named = sketches.drop("keys").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    holders = nodes.groupBy("node").agg(F.min("doc_id").alias("holder"))
+    members = stored(in_blocks(components(met)).join(holders, "node"), "members")
+    texts = docs.join(broadcast_if_bounded(members, MAX_BROADCAST), F.col("doc_id") == F.col("holder"))
+    links = verified_links(texts, words, percent)
+    named = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     return named.join(least, "root", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -191,8 +221,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near duplicates of a smaller doc_id's document."""
-    found = similar_documents(docs, words, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = stored(similar_documents(docs, words, percent).where("doc_id <> component_id").select("doc_id"), "near-duplicates")
+    return docs.join(broadcast_if_bounded(found, MAX_BROADCAST), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,9 @@ from quantpanel.operators.joins import broadcast_if_bounded
 from quantpanel.session import ship_package
 
 LENGTH = 50
-GRAM = 16                    # bytes of the first digit
+GRAM = 20                    # bytes of the first digit
 REACH = LENGTH - GRAM + 1    # places of the gram within a window
+DIGIT_BITS = 48              # fewer bits to shuffle; the second pass settles collisions
 GROUP_ROWS = 50_000          # suffix groups that a task compares at a time
 MAX_BROADCAST = 1_000_000    # ids of whole copies
 
@@ -59,7 +60,8 @@ def window_runs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     new[edges] = True
     first = np.flatnonzero(new)
     ends = np.append(first[1:], n)
-    return first, np.minimum(ends, block.bounds[block.owner(first) + 1] - LENGTH + 1) - first, digit[first]
+    length = np.minimum(ends, block.bounds[block.owner(first) + 1] - LENGTH + 1) - first
+    return first, length, digit[first] >> np.uint64(64 - DIGIT_BITS)
 
 
 def first_digits(docs: DataFrame) -> DataFrame:

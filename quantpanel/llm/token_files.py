@@ -60,15 +60,15 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 
     # Walk all blocks side by side, one word at a time.
     lengths = np.minimum(BLOCK_IDS, len(ids) - BLOCK_IDS * np.arange(n_blocks))
-    at, active, steps = np.zeros(n_blocks, dtype=np.int64), np.arange(n_blocks), []
-    while len(active):
-        selector = choice[active, at[active]]
-        steps.append((active, active * BLOCK_IDS + at[active], selector))
-        at[active] += COUNTS[selector]
-        active = active[at[active] < lengths[active]]
-    block, start, selector = (np.concatenate(x) for x in zip(*steps)) if steps else [np.zeros(0, np.int64)] * 3
-    order = np.argsort(start)
-    block, start, selector = block[order], start[order], selector[order]
+    choice, chosen = choice.reshape(-1), np.full(n_blocks * BLOCK_IDS, 255, dtype=np.uint8)
+    at = np.arange(n_blocks) * BLOCK_IDS
+    ends = at + lengths
+    while len(at):
+        chosen[at] = selector = choice[at]
+        at = at + COUNTS[selector]
+        at, ends = at[at < ends], ends[at < ends]
+    start = np.flatnonzero(chosen != 255)
+    block, selector = start // BLOCK_IDS, chosen[start]
 
     words = selector.astype(np.uint64) << np.uint64(60)
     for s in np.unique(selector[selector > 1]):

@@ -97,21 +97,22 @@ class TokenEncoder:
         """The ids of the pieces in a row, and where each piece's ids lie."""
         if len(self.known) > MAX_PIECES:
             self.known, self.older = {}, self.known
-        new, other = [], []
-        for piece in pieces:
-            if piece not in self.known:
-                if piece in self.older:
-                    self.known[piece] = self.older[piece]
-                elif WORD.fullmatch(piece):
-                    new.append(piece)
-                else:
-                    other.append(piece)
-        self._learn(new)
+        found = list(map(self.known.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        words, other = [], []
+        for piece in map(pieces.__getitem__, missing):
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+            elif WORD.fullmatch(piece):
+                words.append(piece)
+            else:
+                other.append(piece)
+        self._learn(words)
         for piece in other:
-            if piece not in self.known:
-                ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-                self.known[piece] = np.array(ids, dtype=np.uint32).tobytes()
-        found = [self.known[p] for p in pieces]
+            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+            self.known[piece] = np.array(ids, dtype=np.uint32).tobytes()
+        for i in missing:
+            found[i] = self.known[pieces[i]]
         size = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
         return np.frombuffer(b"".join(found), dtype=np.uint32), np.cumsum(size) - size, size
 
