@@ -3,9 +3,9 @@
 A document's set of shingles is spread over slices by hash, and each slice keeps
 the XOR of its shingles' hashes.  Two sets that differ in at most d shingles
 agree in at least one of d + 1 slices, so documents meet when they share a slice
-of the same size band.  Documents that meet form candidate clusters.  Within a
-cluster a parity sketch, one bit flipped per shingle, bounds the difference from
-below and rules most pairs out; the rest are compared shingle by shingle.
+of the same size band.  A parity sketch, one bit flipped per shingle, bounds the
+difference of two sets from below and rules out most that meet by chance.  What is
+left forms candidate clusters, whose sets are compared shingle by shingle.
 
 Documents with equal sets are one node from the start, so copies are never
 paired.  A cluster beyond ``CHUNK`` nodes is compared in blocks by many tasks.
@@ -15,6 +15,7 @@ fewer words than a shingle has one shingle, all its words.
 
 from __future__ import annotations
 
+import itertools
 from bisect import bisect_right
 from collections.abc import Iterator
 from math import ceil, exp, sqrt
@@ -32,7 +33,8 @@ from quantpanel.session import ship_package
 
 SEEDS = 4             # times that a set with too many empty slices is spread anew
 MAX_BROADCAST = 200_000
-SKETCH_BITS = 4096
+SKETCH_BITS = 1024    # of the sketches that are compared where sets meet
+CLUSTER_BITS = 4096   # of those within a cluster
 CHUNK = 1000          # nodes of a cluster that one task compares with each other
 
 
@@ -99,16 +101,17 @@ def set_nodes(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def document_nodes(docs: DataFrame, n: int) -> DataFrame:
-    """Per document the size of its set and its node."""
+    """Per document the size of its set, its node and its parity sketch."""
     def nodes(batches):
         for batch in batches:
             for block in blocks(batch.column(1)):
                 sets = list(shingle_sets(block, n))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(set_nodes(sets))], ["doc_id", "n_shingles", "node"])
+                     pa.array(set_nodes(sets)), pa.array([parity_sketch(s, SKETCH_BITS).tobytes() for s in sets])],
+                    ["doc_id", "n_shingles", "node", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(nodes, "doc_id long, n_shingles long, node long")
+    return docs.select("doc_id", "text").mapInArrow(nodes, "doc_id long, n_shingles long, node long, sketch binary")
 
 
 def node_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -128,11 +131,65 @@ def node_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(keyed, "node long, key long")
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+def parity_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
     """One bit flipped per shingle.  Two sketches differ in no more bits than
     their sets do in shingles."""
-    bits = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.uint64)
+
+
+def may_link(sizes: np.ndarray, sketches: np.ndarray, size: np.ndarray, sketch: np.ndarray, percent: int) -> np.ndarray:
+    """False where the sketches differ in more bits than linked sets do in shingles."""
+    bits = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
+    return bits <= (100 - percent) * (sizes + size) // (100 + percent)
+
+
+def forest(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs that connect all sets which may link, directly or through others."""
+    group, pairs = np.arange(len(sizes)), []
+    for i in range(len(sizes) - 1):
+        rest = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+        near = rest[may_link(sizes[rest], sketches[rest], sizes[i], sketches[i], percent)]
+        joined, first = np.unique(group[near], return_index=True)
+        pairs.extend((i, int(j)) for j in near[first])
+        group[np.isin(group, joined)] = group[i]
+    return pairs
+
+
+def near_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all sets of one key which may link.
+
+    ``met`` has (key, node, n_shingles, sketch).  A key with more than ``CHUNK`` sets
+    ties them all together unseen, which leaves more to the exact comparison.
+    """
+    def connect(batches):
+        held = [np.zeros(0, np.int64)] * 3 + [np.zeros((0, SKETCH_BITS // 64), np.uint64)]
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None and len(batch):
+                (sketches,) = blocks(batch.column(3), 1 << 62)
+                rows = [*(batch.column(i).to_numpy() for i in range(3)), sketches.data.view(np.uint64).reshape(len(batch), -1)]
+                held = [np.concatenate(pair) for pair in zip(held, rows)]
+            key, node, size, sketch = held
+            links = []
+            # The last key may go on in the next batch.
+            upto = len(key) if batch is None or not len(key) else int(np.searchsorted(key, key[-1]))
+            if upto == 0 and len(key) > CHUNK:
+                upto = len(key) - 1
+                links.extend(zip(node[:-1].tolist(), node[1:].tolist()))
+            else:
+                same = np.flatnonzero(key[1:upto] == key[:upto][:-1])
+                near = may_link(size[same], sketch[same], size[same + 1], sketch[same + 1], percent)
+                links.extend(zip(node[same[near]].tolist(), node[same[near] + 1].tolist()))
+                # Neighbours that differ too much may still be connected through others.
+                for k in np.unique(key[same[~near]]):
+                    a, b = np.searchsorted(key[:upto], k), np.searchsorted(key[:upto], k, side="right")
+                    if b - a > 2:
+                        links.extend((int(node[a + i]), int(node[a + j])) for i, j in forest(size[a:b], sketch[a:b], percent))
+            held = [column[upto:] for column in held]
+            links = sorted(set(links))
+            yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return met.repartition("key").sortWithinPartitions("key", "node").mapInArrow(connect, "a long, b long")
 
 
 def link_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -142,13 +199,12 @@ def link_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tu
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     sets, side = [sets[i] for i in order], side[order]
-    sizes, sketches = np.array([len(s) for s in sets]), np.array([parity_sketch(s) for s in sets])
+    sizes, sketches = np.array([len(s) for s in sets]), np.array([parity_sketch(s, CLUSTER_BITS) for s in sets])
     group, links, across = np.arange(len(sets)), [], side.any() and not side.all()
     for i in range(len(sets) - 1):
         upto = int(np.searchsorted(sizes, 100 * sizes[i] // percent, side="right"))
         rest = slice(i + 1, upto)
-        bits = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        near = bits <= (100 - percent) * (sizes[rest] + sizes[i]) // (100 + percent)
+        near = may_link(sizes[rest], sketches[rest], sizes[i], sketches[i], percent)
         near &= group[rest] != group[i]
         if across:
             near &= side[rest] != side[i]
@@ -206,14 +262,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     ship_package(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     nodes = stored(document_nodes(docs, words), "nodes")
+    in_key = Window.partitionBy("key").orderBy("node")
     met = (node_keys(docs, words, percent)
-           .withColumn("before", F.lag("node").over(Window.partitionBy("key").orderBy("node")))
-           .where("before <> node").select(F.col("before").alias("a"), F.col("node").alias("b")))
+           .withColumns({"before": F.lag("node").over(in_key), "after": F.lead("node").over(in_key)})
+           .where("before <> node OR after <> node")
+           .select("key", "node").distinct())
+    sketches = nodes.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    near = near_pairs(met.join(sketches, "node").select("key", "node", "n_shingles", "sketch"), percent)
     holders = nodes.groupBy("node").agg(F.min("doc_id").alias("holder"))
-    members = stored(in_blocks(components(met)).join(holders, "node"), "members")
+    members = stored(in_blocks(components(near)).join(holders, "node"), "members")
     texts = docs.join(broadcast_if_bounded(members, MAX_BROADCAST), F.col("doc_id") == F.col("holder"))
     links = verified_links(texts, words, percent)
-    named = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = nodes.drop("sketch").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     return named.join(least, "root", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
