@@ -33,7 +33,7 @@ from quantpanel.session import ship_package
 
 SEEDS = 4             # times that a set with too many empty slices is spread anew
 MAX_BROADCAST = 200_000
-SKETCH_BITS = 1024    # of the sketches that are compared where sets meet
+SKETCH_BITS = 512     # of the sketches that are compared where sets meet
 CLUSTER_BITS = 4096   # of those within a cluster
 CHUNK = 1000          # nodes of a cluster that one task compares with each other
 

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quantpanel.session import run_dir, ship_package
 
 
+BATCH_ROWS = 2000  # texts are long, and every batch is held in the JVM and in Python
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder; also readies the package's task functions."""
+    """A table of the folder; also readies the session for the package's tasks."""
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
