@@ -61,7 +61,10 @@ def solve_qp(P, q, A, b, G, h, tol: float = 1e-10, max_iter: int = 200,
             neg = dv < 0
             return min(1.0, float(np.min(-v[neg] / dv[neg]))) if neg.any() else 1.0
 
-        dz, dy, dlam, ds = step(s * lam)
+        try:
+            dz, dy, dlam, ds = step(s * lam)
+        except np.linalg.LinAlgError:  # singular: no step from here leads on
+            break
         a_aff = min(max_step(s, ds), max_step(lam, dlam))
         mu_aff = (s + a_aff * ds) @ (lam + a_aff * dlam) / m
         sigma = (mu_aff / mu) ** 3

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quantpanel.plans.common import CLEAN_BARS_CTE, clean, last_session, table
 from quantpanel.session import run_dir
 from quantpanel.sources import bars as bar_ops
-from quantpanel.sources.bar_store import BarStore
+from quantpanel.sources.bar_store import BarStore, is_folder
 
 STORE_SCHEMA_BY_REQUEST = ("symbol string, bar_time timestamp, open double, high double, "
                            "low double, close double, volume double, requested_at timestamp, "
@@ -125,7 +125,7 @@ def bar_payload_ingest(spark: SparkSession, data_dir: str, retention_days: int =
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     store = BarStore(spark, f"{root}/bars", ["requested_at", "request_id"],
                      STORE_SCHEMA_BY_REQUEST)
-    store.merge(parsed, store.last_sequence() + 1, retention_days)
+    store.merge(parsed, retention_days)
     return store.current().select(*bar_ops.BAR_KEYS, *bar_ops.BAR_VALUES, "request_id")
 
 
@@ -204,8 +204,11 @@ def bar_stream_ingest(spark: SparkSession, data_dir: str, retention_days: int =
     and bar time, newest delivery winning, under retention."""
     from quantpanel.streaming.bar_ingest import ingest_available
     root = out_dir or run_dir(spark, "bar_stream_ingest")
-    return ingest_available(spark, data_dir, f"{root}/bars", f"{root}/checkpoint",
-                            retention_days, file_glob="bar_feed.parquet")
+    feed = f"{data_dir.rstrip('/')}/bar_feed.parquet"
+    # A stream reads folders: the table itself, or the one file of that name.
+    source, files = (feed, "*") if is_folder(spark, feed) else (data_dir, "bar_feed.parquet")
+    return ingest_available(spark, source, f"{root}/bars", f"{root}/checkpoint",
+                            retention_days, file_glob=files)
 
 
 BAR_STREAM_INGEST_SQL = """

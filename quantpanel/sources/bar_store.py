@@ -1,22 +1,21 @@
 """A stored bar table keyed by ``(symbol, bar_time)`` on plain Parquet.
 
-Each merge writes a complete new version folder ``v<sequence>-<id>`` and is
-committed by Spark's ``_SUCCESS`` marker; readers take the highest committed
-sequence.  A merge is idempotent: replaying a batch under the same sequence
-rebuilds the same content, and a crash mid-write leaves an uncommitted folder
-that readers ignore.  Nothing is ever deleted.  Within a version, rows are
+Each merge writes a complete new version folder ``v<sequence>-<batch>-<id>`` under
+the next sequence and is committed by Spark's ``_SUCCESS`` marker; readers take the
+highest committed sequence.  The folder names the batch that it added, so a replayed
+batch is recognised and changes nothing, and a crash mid-write leaves an uncommitted
+folder that readers ignore.  Nothing is ever deleted.  Within a version, rows are
 partitioned by month so scans of recent bars prune old months.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantpanel.sources.bars import BAR_KEYS, BAR_VALUES, latest_per_key, with_month
+from quantpanel.sources.bars import BAR_KEYS, BAR_VALUES, latest_per_key, retention_cutoff, with_month
 
 
 def _fs(spark: SparkSession, path: str):
@@ -53,25 +52,32 @@ class BarStore:
         versions = self.committed_versions()
         return versions[-1][0] if versions else -1
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed version (below sequence ``before`` if given)."""
-        versions = [v for v in self.committed_versions() if before is None or v[0] < before]
+    def read(self) -> DataFrame | None:
+        """The newest committed version."""
+        versions = self.committed_versions()
         if not versions:
             return None
         return (self.spark.read.schema(self.schema + ", month date").parquet(versions[-1][1])
                 .drop("month"))
 
+    def holds(self, batch: str) -> bool:
+        """Whether a committed version added the batch of this name."""
+        return any(path.rsplit("/", 1)[-1].split("-")[1] == batch for _, path in self.committed_versions())
+
     def current(self) -> DataFrame:
         df = self.read()
         return df if df is not None else self.spark.createDataFrame([], self.schema)
 
-    def merge(self, batch: DataFrame, sequence: int, retention_days: int | None = None) -> None:
-        """Merge ``batch`` into the version before ``sequence`` and commit it as
-        ``sequence``: newest delivery per key wins, then retention is applied
-        from the newest bar of the merged table."""
+    def merge(self, bars: DataFrame, retention_days: int | None = None, batch: str | None = None) -> None:
+        """Merge ``bars`` into the newest version and commit the result as the next
+        one: newest delivery per key wins, then retention is applied from the newest
+        bar of the merged table.  A ``batch`` name (letters and digits) makes the
+        merge happen once only."""
+        if batch and self.holds(batch):
+            return
         cols = [*BAR_KEYS, *BAR_VALUES, *self.order]
-        incoming = batch.select(*cols)
-        previous = self.read(before=sequence)
+        incoming = bars.select(*cols)
+        previous = self.read()
         merged = incoming if previous is None else previous.select(*cols).unionByName(incoming)
         latest = latest_per_key(merged, BAR_KEYS, self.order, BAR_VALUES).select(*cols)
         if retention_days is not None:
@@ -79,10 +85,13 @@ class BarStore:
             # merged table is that of its inputs: a one-column scan, not a
             # second run of the merge.  As a literal the cutoff is pushed below
             # the merge into both inputs' scans.
-            newest = merged.agg(F.max("bar_time")).first()[0]
-            if newest is not None:
-                cutoff = F.lit(newest - timedelta(days=retention_days))
-                latest = latest.filter(F.col("bar_time") >= cutoff)
-        target = f"{self.root}/v{sequence:012d}-{uuid.uuid4().hex[:8]}"
+            latest = latest.filter(F.col("bar_time") >= retention_cutoff(merged, retention_days))
+        target = f"{self.root}/v{self.last_sequence() + 1:012d}-{batch or 'once'}-{uuid.uuid4().hex[:8]}"
         # Written from the merge's shuffle, so each month is spread over many tasks.
         with_month(latest).write.mode("errorifexists").partitionBy("month").parquet(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, such as a table of several part files."""
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()

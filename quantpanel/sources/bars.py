@@ -10,7 +10,6 @@ shuffle, so no single task ever receives all copies of a key.
 
 from __future__ import annotations
 
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,10 +91,19 @@ def bar_retention(feed: DataFrame, days: int = 180) -> DataFrame:
     enters the plan as a literal, so it is pushed into the Parquet scan and
     row groups older than the window are skipped by their statistics.
     """
-    newest = feed.agg(F.max("bar_time")).first()[0]
+    return feed.filter(F.col("bar_time") >= retention_cutoff(feed, days))
+
+
+def retention_cutoff(bars: DataFrame, days: int) -> Column:
+    """The time ``days`` times 24 hours before the newest bar, as a literal.
+
+    Computed and passed on in microseconds, so that it does not depend on the time
+    zone of the machine that plans the query.  NULL when there are no bars.
+    """
+    newest = bars.agg(F.unix_micros(F.max("bar_time"))).first()[0]
     if newest is None:
-        return feed.filter(F.lit(False))
-    return feed.filter(F.col("bar_time") >= F.lit(newest - timedelta(days=days)))
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(newest - days * 86_400_000_000))
 
 
 def latest_bar_time(listings: DataFrame, feed: DataFrame) -> DataFrame:

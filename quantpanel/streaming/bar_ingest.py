@@ -3,15 +3,17 @@
 Landed bar files are read as a stream with a declared schema.  Each
 micro-batch is merged into the versioned bar store (newest delivery per
 ``(symbol, bar_time)`` wins, retention applied after the merge) inside
-``foreachBatch``.  The batch id is the store version, so a batch replayed
-after a failure rebuilds the same version, and the checkpoint makes a
-restarted query skip files it has already merged.  The result does not
+``foreachBatch``.  The store records which batch of which checkpoint each version
+added, so a batch replayed after a failure changes nothing, a new checkpoint adds to
+what is stored, and a restarted query skips files it has already merged.  The result does not
 depend on how the input is cut into batches: the newest-delivery rule is
 associative, and the retention cutoff only moves forward.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quantpanel.functions import nan_to_null
@@ -40,7 +42,10 @@ def start_bar_stream(spark: SparkSession, source_dir: str, store_root: str, chec
     store = bar_store(spark, store_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, batch_id, retention_days)
+        # The id that Spark gave the checkpoint when it was made.
+        (metadata,) = spark.read.text(f"{checkpoint}/metadata").first()
+        query_id = json.loads(metadata)["id"].replace("-", "")
+        store.merge(batch, retention_days, f"{query_id}x{batch_id}")
 
     writer = (cleaned.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))

@@ -3,8 +3,8 @@ import os
 import duckdb
 
 from quantpanel.plans import bars
-from quantpanel.streaming.bar_ingest import ingest_available
-from tests.oracle import check, duckdb_result
+from quantpanel.streaming.bar_ingest import bar_store, ingest_available
+from tests.oracle import assert_frames_match, check, duckdb_result
 
 
 def test_stream_ingest_matches_reference_sql(spark, sf001, tmp_path):
@@ -25,9 +25,33 @@ def test_stream_is_batch_independent_and_restartable(spark, odd, tmp_path):
     store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
     first = ingest_available(spark, str(src), store, ckpt, max_files_per_trigger=1)
     expected = duckdb_result(bars.BAR_STREAM_INGEST_SQL, odd)
-    from tests.oracle import assert_frames_match
     assert_frames_match(first, expected, ["symbol", "bar_time"])
     versions = len(os.listdir(store))
     again = ingest_available(spark, str(src), store, ckpt, max_files_per_trigger=1)
     assert len(os.listdir(store)) == versions
     assert_frames_match(again, expected, ["symbol", "bar_time"])
+
+
+def test_stream_reads_a_folder_of_part_files_like_one_file(spark, odd, tmp_path):
+    feed = spark.read.parquet(os.path.join(odd, "bar_feed.parquet"))
+    feed.repartition(5).write.parquet(str(tmp_path / "tables" / "bar_feed.parquet"))
+    out = bars.bar_stream_ingest(spark, str(tmp_path / "tables"), out_dir=str(tmp_path / "run"))
+    assert_frames_match(out, duckdb_result(bars.BAR_STREAM_INGEST_SQL, odd), ["symbol", "bar_time"])
+
+
+def test_new_checkpoint_keeps_old_and_adds_new_bars(spark, odd, tmp_path):
+    feed = spark.read.parquet(os.path.join(odd, "bar_feed.parquet"))
+    store = str(tmp_path / "store")
+    for name, part in (("old", feed.where("batch_id % 2 = 0")), ("new", feed.where("batch_id % 2 = 1"))):
+        part.write.parquet(str(tmp_path / name))
+        out = ingest_available(spark, str(tmp_path / name), store, str(tmp_path / f"checkpoint-{name}"))
+    assert_frames_match(out, duckdb_result(bars.BAR_STREAM_INGEST_SQL, odd), ["symbol", "bar_time"])
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    store = bar_store(spark, str(tmp_path / "store"))
+    bar = spark.sql("SELECT 'A' symbol, TIMESTAMP '2024-01-02 05:00:00' bar_time, 1D open, 1D high, 1D low, "
+                    "1D close, 1D volume, TIMESTAMP '2024-01-02 22:00:00' received_at, 1L feed_seq")
+    for _ in range(2):
+        store.merge(bar, 180, "batch1")
+    assert len(store.committed_versions()) == 1
