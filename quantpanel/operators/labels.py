@@ -79,13 +79,6 @@ def repeated_keys(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.groupBy(*keys).count().filter(F.col("count") > 1)
 
 
-def assert_unique_keys(df: DataFrame, name: str, keys: list[str] | None = None) -> None:
-    """Raise now if ``df`` has a repeated key (runs a small job)."""
-    dup = repeated_keys(df, keys).limit(1).collect()
-    if dup:
-        raise ValueError(f"{name} has repeated keys, for example {dup[0].asDict()}")
-
-
 def guard_unique_keys(df: DataFrame, name: str, keys: list[str] | None = None) -> DataFrame:
     """``df`` unchanged, failing the query that reads it on a repeated key.
 
@@ -127,5 +120,5 @@ def training_dataset(features: DataFrame, labels: DataFrame,
 
 
 __all__ = ["FEATURES", "forward_return", "excess_return", "rank_label", "class_label",
-           "training_frame", "training_dataset", "assert_unique_keys", "guard_unique_keys",
+           "training_frame", "training_dataset", "guard_unique_keys",
            "repeated_keys"]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantpanel.functions import finite_or_null
 from quantpanel.operators.features import KEYS
 
 
@@ -51,16 +52,12 @@ def zscore(df: DataFrame, features: list[str]) -> DataFrame:
     for c in df.columns:
         if c in features:
             z = F.try_divide(F.col(c) - F.avg(c).over(by_time), F.stddev_samp(c).over(by_time))
-            cols.append(F.coalesce(finite_or_zero(z), F.lit(0.0)).alias(c))
+            cols.append(F.coalesce(finite_or_null(z), F.lit(0.0)).alias(c))
         else:
             cols.append(F.col(c))
     return df.select(*cols)
 
 
-def finite_or_zero(c):
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
-
-
 def cross_sectional(df: DataFrame, features: list[str]) -> DataFrame:
     """Winsorize then z-score each feature per bar time; the target is untouched."""
     return zscore(winsorize(df, features), features)

@@ -164,5 +164,5 @@ def finalize_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account budget, turnover on the selection, largest sector and counts."""
-    sol = solutions(spark, data_dir).cache()
+    sol = materialize(solutions(spark, data_dir))
     return port.diagnostics(port.finalize_weights(sol), sol)
