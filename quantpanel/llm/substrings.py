@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantpanel.llm.store import read, stored
-from quantpanel.llm.text import Block, blocks
+from quantpanel.llm.text import Block, blocks, mix
 from quantpanel.operators.joins import broadcast_if_bounded
 from quantpanel.session import ship_package
 
@@ -33,6 +33,7 @@ LENGTH = 50
 GRAM = 20                    # bytes of the first digit
 REACH = LENGTH - GRAM + 1    # places of the gram within a window
 DIGIT_BITS = 48              # fewer bits to shuffle; the second pass settles collisions
+PART = 64                    # most windows of a run that are shuffled as one row
 GROUP_ROWS = 50_000          # suffix groups that a task compares at a time
 MAX_BROADCAST = 1_000_000    # ids of whole copies
 
@@ -64,56 +65,61 @@ def window_runs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, length, digit[first] >> np.uint64(64 - DIGIT_BITS)
 
 
+def marks(digit: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """One number per digit and text of a batch."""
+    return mix(digit ^ mix(owner.astype(np.uint64)))
+
+
 def first_digits(docs: DataFrame) -> DataFrame:
-    """One row per run: its digit, its document, and ``start * 64 + length - 1``
-    for each part of at most 64 windows."""
-    def runs(batches):
+    """The distinct first digits of each document."""
+    def digits(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for block in blocks(batch.column(1)):
-                first, length, digit = window_runs(block)
-                parts = -(-length // 64)
-                which = np.repeat(np.arange(len(first)), parts)
-                part = np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts)
-                start, own = first[which] + 64 * part, block.owner(first)[which]
-                place = (start - block.bounds[own]) * 64 + np.minimum(length[which] - 64 * part, 64) - 1
+                first, _, digit = window_runs(block)
+                owner = block.owner(first)
+                once = np.sort(np.unique(marks(digit, owner), return_index=True)[1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digit[which].view(np.int64)), pa.array(ids[block.first + own]), pa.array(place)],
-                    ["digit", "doc_id", "place"])
+                    [pa.array(digit[once].view(np.int64)), pa.array(ids[block.first + owner[once]])], ["digit", "doc_id"])
 
-    return docs.select("doc_id", "text").mapInArrow(runs, "digit long, doc_id long, place long")
+    return docs.select("doc_id", "text").mapInArrow(digits, "digit long, doc_id long")
 
 
 def suffix_groups(docs: DataFrame, fresh: DataFrame) -> DataFrame:
     """The bytes of each run whose digit several of the ``fresh`` documents have.
 
     The texts come from ``docs``, all documents, whose shuffle by doc_id also
-    serves the removal at the end.
+    serves the removal at the end.  Their runs are found again there, which is
+    cheaper than to shuffle the place of every run with its digit.
     """
     group = Window.partitionBy("digit")
     shared = (first_digits(fresh).withColumns({"low": F.min("doc_id").over(group), "high": F.max("doc_id").over(group)})
-              .where("low < high").groupBy(F.col("doc_id").alias("owner"))
-              .agg(F.collect_list(F.struct("place", "digit")).alias("runs")))
+              .where("low < high").groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list("digit").alias("digits")))
 
     def cut(batches):
         for batch in batches:
-            runs = batch.column(2)
-            owner = np.repeat(np.arange(len(batch)), np.diff(runs.offsets.to_numpy()))
-            place, digit = (f.to_numpy(zero_copy_only=False) for f in runs.flatten().flatten())
-            ids = batch.column(0).to_numpy()
+            ids, wanted = batch.column(0).to_numpy(), batch.column(2)
+            holder = np.repeat(np.arange(len(batch)), np.diff(wanted.offsets.to_numpy()))
+            wanted = marks(wanted.flatten().to_numpy(zero_copy_only=False).view(np.uint64), holder)
             for block in blocks(batch.column(1)):
-                a, b = np.searchsorted(owner, [block.first, block.first + len(block)])
-                start = place[a:b] // 64 + block.bounds[owner[a:b] - block.first]
-                size = place[a:b] % 64 + LENGTH
-                ends = np.cumsum(size)
+                a, b = np.searchsorted(holder, [block.first, block.first + len(block)])
+                first, length, digit = window_runs(block)
+                own = np.isin(marks(digit, block.first + block.owner(first)), wanted[a:b])
+                first, length, digit = first[own], length[own], digit[own]
+                # A text of one repeated letter is a single run, so runs are cut into parts.
+                parts = -(-length // PART)
+                which = np.repeat(np.arange(len(first)), parts)
+                part = PART * (np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts))
+                start, size = first[which] + part, np.minimum(length[which] - part, PART) + LENGTH - 1
+                ends, owner = np.cumsum(size), block.owner(start)
                 data = block.data[np.arange(size.sum()) + np.repeat(start - ends + size, size)]
                 offsets = np.concatenate([[0], ends]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digit[a:b]), pa.array(ids[owner[a:b]]), pa.array(place[a:b] // 64),
-                     pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(offsets), pa.py_buffer(data)])],
+                    [pa.array(digit[which].view(np.int64)), pa.array(ids[block.first + owner]), pa.array(start - block.bounds[owner]),
+                     pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data)])],
                     ["digit", "doc_id", "start", "bytes"])
 
-    return (docs.join(shared.hint("merge"), F.col("doc_id") == F.col("owner")).select("doc_id", "text", "runs")
+    return (docs.join(shared.hint("merge"), F.col("doc_id") == F.col("owner")).select("doc_id", "text", "digits")
             .mapInArrow(cut, "digit long, doc_id long, start long, bytes binary"))
 
 
