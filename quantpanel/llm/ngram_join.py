@@ -131,6 +131,20 @@ def node_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(keyed, "node long, key long")
 
 
+def meetings(keys: DataFrame) -> DataFrame:
+    """The distinct groups of two or more sets that share a key: (key, node).
+
+    Near duplicates agree in most of their slices.  Keys that bring the same sets
+    together become one, named by the XOR of the sets' hashes, so that sketches are
+    shuffled once per group and not once per slice.
+    """
+    in_key = Window.partitionBy("key")
+    once = (keys.withColumn("before", F.lag("node").over(in_key.orderBy("node")))
+            .where("before IS NULL OR before <> node"))
+    return (once.withColumns({"sets": F.count("*").over(in_key), "all": F.expr("bit_xor(xxhash64(node))").over(in_key)})
+            .where("sets > 1").select(F.col("all").alias("key"), "node").distinct())
+
+
 def parity_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
     """One bit flipped per shingle.  Two sketches differ in no more bits than
     their sets do in shingles."""
@@ -262,11 +276,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     ship_package(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     nodes = stored(document_nodes(docs, words), "nodes")
-    in_key = Window.partitionBy("key").orderBy("node")
-    met = (node_keys(docs, words, percent)
-           .withColumns({"before": F.lag("node").over(in_key), "after": F.lead("node").over(in_key)})
-           .where("before <> node OR after <> node")
-           .select("key", "node").distinct())
+    met = meetings(node_keys(docs, words, percent))
     sketches = nodes.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     near = near_pairs(met.join(sketches, "node").select("key", "node", "n_shingles", "sketch"), percent)
     holders = nodes.groupBy("node").agg(F.min("doc_id").alias("holder"))
