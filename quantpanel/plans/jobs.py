@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import time
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,13 +57,13 @@ class WeeklyRun:
 
 def run_weekly_training(spark: SparkSession, data_dir: str, model_type: str = "gbt",
                         out_dir: str | None = None, dry_run: bool = False,
-                        allow_weak: bool = False, snapshot_days: int = 365) -> WeeklyRun:
+                        allow_weak: bool = False, snapshot_days: int = 365,
+                        spec: models.TreeEnsemble | None = None) -> WeeklyRun:
     """Build the training rows, cross-validate, gate, fit the final model and
-    record the run.  A dry run fits and validates but writes nothing."""
+    record the run.  A dry run fits and validates but writes nothing.  ``spec``
+    replaces the usual settings of ``model_type``."""
     started = time.time()
-    cfg = models.TrainingConfig(model_type=model_type)
-    if allow_weak:
-        cfg.min_ic_mean, cfg.min_r2_valid, cfg.max_ic_gap = -1.0, -1.0, 999.0
+    spec = spec or models.ENSEMBLES[model_type]
     train = modeling.training_rows(spark, data_dir)
     counts = train.agg(F.count("*").alias("n"), F.countDistinct("symbol").alias("s")).first()
     if counts.n == 0:
@@ -71,21 +72,21 @@ def run_weekly_training(spark: SparkSession, data_dir: str, model_type: str = "g
         report = spark.createDataFrame(
             [(0, 0, None, None, None, None, None, time.time() - started, False)], REPORT)
         return WeeklyRun(result, report, None, None)
-    folds = materialize(val.purged_kfold(train, cfg.cv_splits, cfg.gap_days_purge))
-    preds, model = models.cv_fits(train, folds, cfg, final=not dry_run)
+    folds = materialize(val.purged_kfold(train))
+    preds, model = models.cv_fits(train, folds, spec, final=not dry_run)
     preds = materialize(preds)
-    summary = val.cv_summary(val.fold_metrics(preds)).first()
-    accepted, _ = gate(summary, cfg)
+    passes, _ = val.gate_columns(F.col("ic_mean"), F.col("r2_mean"), F.col("ic_std"),
+                                 **(val.WEAK_GATE if allow_weak else val.STRICT_GATE))
+    summary = val.cv_summary(val.fold_metrics(preds)).withColumn("accepted", passes).first()
+    accepted = summary.accepted
     model_path = None
     target = None if dry_run else (out_dir or run_dir(spark, "weekly_training"))
     if not dry_run:
         metrics = {k: summary[k] for k in ("ic_mean", "ic_std", "r2_mean", "mse_mean", "n_folds")}
-        bundle = models.ModelBundle(
-            model=model, model_type=cfg.model_type, feature_columns=list(cfg.feature_columns),
-            metrics=metrics, config=models.config_dict(cfg), created_at=models.utc_now())
+        bundle = models.bundle(model, spec, metrics)
         model_path = f"{target}/model"
         models.save_bundle(bundle, model_path)
-        meta = {"created_at": bundle.created_at, "model_type": cfg.model_type,
+        meta = {"created_at": bundle.created_at, "model_type": spec.kind,
                 "feature_columns": bundle.feature_columns, "metrics": metrics,
                 "accepted": accepted, "artifact_uri": model_path}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
@@ -98,118 +99,109 @@ def run_weekly_training(spark: SparkSession, data_dir: str, model_type: str = "g
     report = spark.createDataFrame([(*row, run_seconds, accepted)], REPORT)
     if target:
         report.coalesce(1).write.mode("overwrite").json(f"{target}/training_report")
-    result = spark.createDataFrame([("ok", *row, accepted, cfg.model_type)], WEEKLY_RESULT)
+    result = spark.createDataFrame([("ok", *row, accepted, spec.kind)], WEEKLY_RESULT)
     return WeeklyRun(result, report, target, model_path)
 
 
-def gate(summary, cfg: models.TrainingConfig) -> tuple[bool, str | None]:
-    """The model gate on a collected CV summary row."""
-    checks = [("ic_mean", summary.ic_mean, lambda v: v < cfg.min_ic_mean),
-              ("r2_mean", summary.r2_mean, lambda v: v < cfg.min_r2_valid),
-              ("ic_std", summary.ic_std, lambda v: v > cfg.max_ic_gap)]
-    for name, value, fails in checks:
-        if value is None or fails(value):
-            return False, name
-    return True, None
-
-
-def run_daily_rebalance(spark: SparkSession, data_dir: str, model_path: str,
-                        out_dir: str | None = None, max_model_age_days: int = 6,
-                        max_assets: int = 50, tolerance: float = 0.05) -> DataFrame:
-    """The daily job for the last session of the calendar.
+def run_daily_rebalance(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                        out_dir: str | None = None, run_date: date | None = None,
+                        max_model_age_days: int = 6, max_assets: int = 50, tolerance: float = 0.05,
+                        spec: models.TreeEnsemble = models.ENSEMBLES["gbt"]) -> DataFrame:
+    """The daily job for ``run_date``, by default the last session of the calendar.
 
     Gates on the calendar and the newest registered model's age, merges new
-    API bars into the snapshot, scores the latest features with the model,
-    builds every account's target portfolio, derives and checks orders, and
-    writes the report.  Accounts whose run cannot proceed get their open
-    orders listed for cancellation.  Returns one row per account.
+    API bars into the snapshot, scores the latest features, builds every
+    account's target portfolio, derives and checks orders, and writes the
+    report.  Without ``model_path`` a model of ``spec`` is fitted once the gates
+    have passed.  Bars after the run date are not used; the account exports are
+    taken as they are.  Accounts whose run cannot proceed get their open orders
+    listed for cancellation.  When a stage fails, the error and the open orders
+    of all accounts are written under ``failure`` before the error is raised.
+    Returns one row per account; ``model_uri`` is the model that scored.
     """
     target = out_dir or run_dir(spark, "daily_rebalance")
     days = table(spark, data_dir, "trading_days")
-    as_of = days.select(F.max("session_date")).first()[0]
-    gate_row = (quality.trading_day_gate(days).filter(F.col("check_date") == F.lit(as_of))
-                .first())
-    fresh = (quality.model_freshness(days, table(spark, data_dir, "model_runs"),
-                                     max_model_age_days)
+    as_of = run_date or days.select(F.max("session_date")).first()[0]
+    day = quality.trading_day_gate(days).filter(F.col("check_date") == F.lit(as_of)).first()
+    fresh = (quality.model_freshness(days, table(spark, data_dir, "model_runs"), max_model_age_days)
              .filter(F.col("session_date") == F.lit(as_of)).first())
-    gates_ok = bool(gate_row and gate_row.is_open) and bool(fresh and fresh.is_valid)
+    counts = {"gate_open": int(bool(day and day.is_open)), "model_valid": int(bool(fresh and fresh.is_valid))}
+    gates_ok = all(counts.values())
 
     bal = acct_plans.balances(spark, data_dir)
-    snapshots = table(spark, data_dir, "account_snapshots")
-    failing = reb.failing_accounts(snapshots)
-    if not gates_ok:
-        failing = bal.select("account_id")
-    cancel = reb.cancel_list(failing, table(spark, data_dir, "broker_orders"))
-    cancel.write.mode("overwrite").parquet(f"{target}/cancellations")
-
-    stage_counts = {"gate_open": int(bool(gate_row and gate_row.is_open)),
-                    "model_valid": int(bool(fresh and fresh.is_valid))}
-    if gates_ok:
-        merged = materialize(bar_plans.snapshot_merge(spark, data_dir))
-        bars = merged.dropna(subset=bar_ops.BAR_VALUES)
-        per_symbol = materialize(port.latest_per_symbol(feat.feature_matrix(bars),
-                                                        count_col="_n_rows"))
-        newest = per_symbol.filter(
-            F.col("bar_time") == per_symbol.select(F.max("bar_time")).scalar())
-        bundle = models.load_bundle(spark, model_path)
-        scored = modeling.score_features(newest.drop("_n_rows"), bundle.model,
-                                         bundle.feature_columns)
-        latest = materialize(port.latest_scores(scored, BENCHMARK))
-        selected = materialize(port.select_top_assets(latest, max_assets))
-        cov = materialize(risk.ledoit_wolf(materialize(risk.return_panel(bars, 252, BENCHMARK)),
-                                           restrict_to=selected))
-        book = acct_plans.book(spark, data_dir)
-        funded = bal.filter(F.col("equity") > 0)
-        weights = port.current_weights(book, bal)
-        solutions = materialize(port.solve_problems(
-            funded, selected, cov, weights, symbol_sectors(table(spark, data_dir, "listings")),
-            max_assets))
-        final = port.finalize_weights(solutions)
-        final.write.mode("overwrite").parquet(f"{target}/target_weights")
-        targets = spark.read.parquet(f"{target}/target_weights").select(
-            "account_id", "symbol", "weight")
-        deltas = reb.order_deltas(targets, book, bal, reb.last_close(bars))
-        deltas.write.mode("overwrite").parquet(f"{target}/order_deltas")
-        deltas = spark.read.parquet(f"{target}/order_deltas")
-        tickets = reb.order_tickets(deltas)
-        tickets.write.mode("overwrite").parquet(f"{target}/order_tickets")
-        recon = reb.reconcile_positions(targets, book, bal, tolerance)
-        summary = reb.rebalance_summary(bal, deltas, spark.read.parquet(f"{target}/order_tickets"),
-                                        recon)
-        n_features = per_symbol.agg(F.sum("_n_rows")).first()[0] or 0
-        stage_counts.update({"bars": merged.count(), "features": int(n_features),
-                             "scores": latest.count()})
-    else:
-        summary = bal.select("account_id", F.lit("halted").alias("status"),
-                             *[F.lit(0).cast("bigint").alias(c) for c in
-                               ("n_deltas", "n_ready", "n_skipped", "n_errors")],
-                             F.lit(None).cast("boolean").alias("reconcile_valid"),
-                             F.lit(None).cast("double").alias("max_deviation"))
-    report = acct_plans.daily_account_report(spark, data_dir)
-    report.write.mode("overwrite").parquet(f"{target}/daily_report")
-    n_cancel = cancel.groupBy("account_id").agg(F.count("*").cast("bigint").alias("n_to_cancel"))
-    out = (summary.join(n_cancel, "account_id", "left")
-           .withColumn("n_to_cancel", F.coalesce("n_to_cancel", F.lit(0)).cast("bigint"))
-           .withColumn("run_date", F.lit(as_of).cast("date"))
-           .withColumn("gates_passed", F.lit(gates_ok))
-           .withColumn("model_id", F.lit(fresh.model_id if fresh else None).cast("bigint"))
-           .withColumn("stage_counts", F.lit(json.dumps(stage_counts))))
-    out.write.mode("overwrite").parquet(f"{target}/run_summary")
+    orders = table(spark, data_dir, "broker_orders")
+    failing = (reb.failing_accounts(table(spark, data_dir, "account_snapshots")) if gates_ok
+               else bal.select("account_id"))
+    reb.cancel_list(failing, orders).write.mode("overwrite").parquet(f"{target}/cancellations")
+    cancel = spark.read.parquet(f"{target}/cancellations")
+    try:
+        if gates_ok:
+            if model_path is None:
+                model_path = f"{target}/model"
+                model = models.fit_final(modeling.training_rows(spark, data_dir, until=as_of), spec)
+                models.save_bundle(models.bundle(model, spec, {}), model_path)
+            summary, made = rebalance_accounts(spark, data_dir, model_path, target, as_of, bal, max_assets, tolerance)
+            counts.update(made)
+        else:
+            model_path = None
+            summary = bal.select("account_id", F.lit("halted").alias("status"),
+                                 *[F.lit(0).cast("bigint").alias(c) for c in
+                                   ("n_deltas", "n_ready", "n_skipped", "n_errors")],
+                                 F.lit(None).cast("boolean").alias("reconcile_valid"),
+                                 F.lit(None).cast("double").alias("max_deviation"))
+        report = acct_plans.daily_account_report(spark, data_dir)
+        report.write.mode("overwrite").parquet(f"{target}/daily_report")
+        n_cancel = cancel.groupBy("account_id").agg(F.count("*").cast("bigint").alias("n_to_cancel"))
+        out = (summary.join(n_cancel, "account_id", "left")
+               .withColumn("n_to_cancel", F.coalesce("n_to_cancel", F.lit(0)).cast("bigint"))
+               .withColumn("run_date", F.lit(as_of).cast("date"))
+               .withColumn("gates_passed", F.lit(gates_ok))
+               .withColumn("model_uri", F.lit(model_path).cast("string"))
+               .withColumn("stage_counts", F.lit(json.dumps(counts))))
+        out.write.mode("overwrite").parquet(f"{target}/run_summary")
+    except Exception as error:
+        record = [(as_of, type(error).__name__, str(error))]
+        spark.createDataFrame(record, "run_date date, error string, message string") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{target}/failure/error")
+        reb.cancel_list(bal.select("account_id"), orders) \
+            .write.mode("overwrite").parquet(f"{target}/failure/cancellations")
+        raise
     return spark.read.parquet(f"{target}/run_summary")
 
 
-def daily_rebalance_run(spark: SparkSession, data_dir: str,
-                        out_dir: str | None = None) -> DataFrame:
-    """Fit the return model on the folder's training rows, then run the daily
-    rebalance job with it; one row per account with the run's outcome."""
-    target = out_dir or run_dir(spark, "daily_rebalance_run")
-    cfg = models.TrainingConfig(model_type="gbt")
-    model = models.fit_final(modeling.training_rows(spark, data_dir), cfg)
-    bundle = models.ModelBundle(model=model, model_type=cfg.model_type,
-                                feature_columns=list(cfg.feature_columns), metrics={},
-                                config=models.config_dict(cfg), created_at=models.utc_now())
-    models.save_bundle(bundle, f"{target}/model")
-    return run_daily_rebalance(spark, data_dir, f"{target}/model", f"{target}/run")
+def rebalance_accounts(spark: SparkSession, data_dir: str, model_path: str, target: str, as_of: date,
+                       bal: DataFrame, max_assets: int, tolerance: float) -> tuple[DataFrame, dict[str, int]]:
+    """Score, build portfolios, and write targets, orders and their check under
+    ``target``.  Returns the outcome per account and the rows of each stage."""
+    def kept(df, name):
+        df.write.mode("overwrite").parquet(f"{target}/{name}")
+        return spark.read.parquet(f"{target}/{name}")
+
+    merged = materialize(bar_plans.snapshot_merge(spark, data_dir).filter(F.to_date("bar_time") <= F.lit(as_of)))
+    bars = merged.dropna(subset=bar_ops.BAR_VALUES)
+    per_symbol = materialize(port.latest_per_symbol(feat.feature_matrix(bars), count_col="_n_rows"))
+    newest = per_symbol.filter(F.col("bar_time") == per_symbol.select(F.max("bar_time")).scalar())
+    fitted = models.load_bundle(spark, model_path)
+    scored = modeling.score_features(newest.drop("_n_rows"), fitted.model, fitted.feature_columns)
+    latest = materialize(port.latest_scores(scored, BENCHMARK))
+    selected = materialize(port.select_top_assets(latest, max_assets))
+    cov = materialize(risk.ledoit_wolf(materialize(risk.return_panel(bars, 252, BENCHMARK)), restrict_to=selected))
+    book = acct_plans.book(spark, data_dir)
+    solutions = materialize(port.solve_problems(
+        bal.filter(F.col("equity") > 0), selected, cov, port.current_weights(book, bal),
+        symbol_sectors(table(spark, data_dir, "listings")), max_assets))
+    targets = kept(port.finalize_weights(solutions), "target_weights").select("account_id", "symbol", "weight")
+    deltas = kept(reb.order_deltas(targets, book, bal, reb.last_close(bars)), "order_deltas")
+    tickets = kept(reb.order_tickets(deltas), "order_tickets")
+    checked = kept(reb.reconcile_positions(targets, book, bal, tolerance), "reconciliation")
+    n_features = per_symbol.agg(F.sum("_n_rows")).first()[0] or 0
+    return (reb.rebalance_summary(bal, deltas, tickets, checked),
+            {"bars": merged.count(), "features": int(n_features), "scores": latest.count()})
+
+
+def daily_rebalance_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job with a return model fitted on the folder's own bars."""
+    return run_daily_rebalance(spark, data_dir)
 
 
 def daily_account_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ scoring, model artifacts and the weekly training job."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +36,18 @@ def winsorized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.winsorize(_dataset(clean(spark, data_dir)), FEATURES)
 
 
-def zscored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.cross_sectional(_dataset(clean(spark, data_dir)), FEATURES)
-
-
 def cross_sectional_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winsorized training features standardized per bar time."""
-    return zscored(spark, data_dir)
+    return prep.cross_sectional(_dataset(clean(spark, data_dir)), FEATURES)
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standardized training rows, stored once for folds and fits."""
-    return materialize(zscored(spark, data_dir))
+def training_rows(spark: SparkSession, data_dir: str, until: date | None = None) -> DataFrame:
+    """The standardized training rows, stored once for folds and fits; with
+    ``until``, from bars up to that date only."""
+    bars = clean(spark, data_dir)
+    if until is not None:
+        bars = bars.filter(F.to_date("bar_time") <= F.lit(until))
+    return materialize(prep.cross_sectional(_dataset(bars), FEATURES))
 
 
 def purged_kfold_split(spark: SparkSession, data_dir: str, k: int = 3, gap: int = 5) -> DataFrame:
@@ -90,13 +92,13 @@ def signal_cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         counts.select("n_symbols").scalar().alias("n_symbols"))
 
 
-def cross_validate(spark: SparkSession, data_dir: str, cfg: models.TrainingConfig,
+def cross_validate(spark: SparkSession, data_dir: str, spec: models.TreeEnsemble,
                    final_fit: bool = True):
     """Standardized rows, folds, out-of-fold predictions, fold metrics and the
     final model (fitted on every row) of one configuration."""
     train = training_rows(spark, data_dir)
-    folds = materialize(val.purged_kfold(train, cfg.cv_splits, cfg.gap_days_purge))
-    preds, model = models.cv_fits(train, folds, cfg, final=final_fit)
+    folds = materialize(val.purged_kfold(train))
+    preds, model = models.cv_fits(train, folds, spec, final=final_fit)
     preds = materialize(preds)
     table = _fold_table(train, folds, preds)
     return train, folds, preds, table, model
@@ -105,40 +107,36 @@ def cross_validate(spark: SparkSession, data_dir: str, cfg: models.TrainingConfi
 def gbt_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold quality of cross-validated boosted trees; the final model is
     fitted on all rows and stored for scoring."""
-    cfg = models.TrainingConfig(model_type="gbt")
-    train, _, _, table, model = cross_validate(spark, data_dir, cfg)
-    _store(spark, model, cfg, table, "gbt_return_model")
+    spec = models.ENSEMBLES["gbt"]
+    train, _, _, table, model = cross_validate(spark, data_dir, spec)
+    _store(spark, model, spec, table, "gbt_return_model")
     return table
 
 
 def random_forest_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold quality of a cross-validated random forest; the final model is
     fitted on all rows and stored for scoring."""
-    cfg = models.TrainingConfig(model_type="random_forest")
-    train, _, _, table, model = cross_validate(spark, data_dir, cfg)
-    _store(spark, model, cfg, table, "random_forest_return_model")
+    spec = models.ENSEMBLES["random_forest"]
+    train, _, _, table, model = cross_validate(spark, data_dir, spec)
+    _store(spark, model, spec, table, "random_forest_return_model")
     return table
 
 
-def _store(spark, model, cfg, table, job):
-    summary = val.cv_summary(table).first().asDict()
-    bundle = models.ModelBundle(model=model, model_type=cfg.model_type,
-                                feature_columns=list(cfg.feature_columns), metrics=summary,
-                                config=models.config_dict(cfg), created_at=models.utc_now())
+def _store(spark, model, spec, table, job):
     path = run_dir(spark, job)
-    models.save_bundle(bundle, path)
+    models.save_bundle(models.bundle(model, spec, val.cv_summary(table).first().asDict()), path)
     return path
 
 
 def cv_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of boosted trees for every training row."""
-    cfg = models.TrainingConfig(model_type="gbt")
-    _, _, preds, _, _ = cross_validate(spark, data_dir, cfg, final_fit=False)
+    spec = models.ENSEMBLES["gbt"]
+    _, _, preds, _, _ = cross_validate(spark, data_dir, spec, final_fit=False)
     return preds
 
 
-def _final_model(spark: SparkSession, data_dir: str, cfg: models.TrainingConfig):
-    return models.fit_final(training_rows(spark, data_dir), cfg)
+def _final_model(spark: SparkSession, data_dir: str, spec: models.TreeEnsemble):
+    return models.fit_final(training_rows(spark, data_dir), spec)
 
 
 def score_features(features: DataFrame, bundle_model, feature_columns: list[str]) -> DataFrame:
@@ -150,10 +148,10 @@ def score_features(features: DataFrame, bundle_model, feature_columns: list[str]
 
 def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every feature row from boosted trees fitted on all training rows."""
-    cfg = models.TrainingConfig(model_type="gbt")
-    model = _final_model(spark, data_dir, cfg)
+    spec = models.ENSEMBLES["gbt"]
+    model = _final_model(spark, data_dir, spec)
     fm = feat.feature_matrix(clean(spark, data_dir))
-    return score_features(fm, model, cfg.feature_columns)
+    return score_features(fm, model, FEATURES)
 
 
 def newest_feature_rows(features: DataFrame) -> DataFrame:
@@ -172,26 +170,23 @@ def newest_feature_rows(features: DataFrame) -> DataFrame:
 def latest_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model scores at the newest bar time, the daily expected returns."""
     from quantpanel.operators.portfolio import latest_scores
-    cfg = models.TrainingConfig(model_type="gbt")
-    model = _final_model(spark, data_dir, cfg)
+    spec = models.ENSEMBLES["gbt"]
+    model = _final_model(spark, data_dir, spec)
     newest = newest_feature_rows(feat.feature_matrix(clean(spark, data_dir)))
-    return latest_scores(score_features(newest, model, cfg.feature_columns), BENCHMARK)
+    return latest_scores(score_features(newest, model, FEATURES), BENCHMARK)
 
 
 def model_artifact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a fitted model with its metadata, reload it, and score the feature
     rows with both; one row per feature row with both scores and whether the
     reloaded model reproduces the stored one."""
-    cfg = models.TrainingConfig(model_type="gbt")
-    model = _final_model(spark, data_dir, cfg)
-    bundle = models.ModelBundle(model=model, model_type=cfg.model_type,
-                                feature_columns=list(cfg.feature_columns), metrics={},
-                                config=models.config_dict(cfg), created_at=models.utc_now())
+    spec = models.ENSEMBLES["gbt"]
+    model = _final_model(spark, data_dir, spec)
     path = run_dir(spark, "model_artifact")
-    models.save_bundle(bundle, path)
+    models.save_bundle(models.bundle(model, spec, {}), path)
     loaded = models.load_bundle(spark, path)
     fm = materialize(feat.feature_matrix(clean(spark, data_dir)))
-    a = score_features(fm, model, cfg.feature_columns).withColumnRenamed("score", "score_fitted")
+    a = score_features(fm, model, FEATURES).withColumnRenamed("score", "score_fitted")
     b = score_features(fm, loaded.model, loaded.feature_columns).withColumnRenamed(
         "score", "score_reloaded")
     return (a.join(b, feat.KEYS).withColumn("model_type", F.lit(loaded.model_type))
@@ -213,5 +208,5 @@ def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of a weekly training run: rows, symbols, folds, metrics, run
     time and the gate decision."""
     from quantpanel.plans.jobs import run_weekly_training
-    return run_weekly_training(spark, data_dir, dry_run=True).report
+    return run_weekly_training(spark, data_dir).report
 
