@@ -174,9 +174,10 @@ def near_pairs(met: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that connect all sets of one key which may link.
 
     ``met`` has (key, node, n_shingles, sketch).  A key with more than ``CHUNK`` sets
-    ties them all together unseen, which leaves more to the exact comparison.
+    may have all of them tied together unseen, which leaves more to the exact comparison.
     """
     def connect(batches):
+        tied = None  # the last key that was tied unseen
         held = [np.zeros(0, np.int64)] * 3 + [np.zeros((0, SKETCH_BITS // 64), np.uint64)]
         for batch in itertools.chain(batches, [None]):
             if batch is not None and len(batch):
@@ -184,21 +185,22 @@ def near_pairs(met: DataFrame, percent: int) -> DataFrame:
                 rows = [*(batch.column(i).to_numpy() for i in range(3)), sketches.data.view(np.uint64).reshape(len(batch), -1)]
                 held = [np.concatenate(pair) for pair in zip(held, rows)]
             key, node, size, sketch = held
-            links = []
             # The last key may go on in the next batch.
             upto = len(key) if batch is None or not len(key) else int(np.searchsorted(key, key[-1]))
             if upto == 0 and len(key) > CHUNK:
-                upto = len(key) - 1
-                links.extend(zip(node[:-1].tolist(), node[1:].tolist()))
-            else:
-                same = np.flatnonzero(key[1:upto] == key[:upto][:-1])
-                near = may_link(size[same], sketch[same], size[same + 1], sketch[same + 1], percent)
-                links.extend(zip(node[same[near]].tolist(), node[same[near] + 1].tolist()))
-                # Neighbours that differ too much may still be connected through others.
-                for k in np.unique(key[same[~near]]):
-                    a, b = np.searchsorted(key[:upto], k), np.searchsorted(key[:upto], k, side="right")
-                    if b - a > 2:
-                        links.extend((int(node[a + i]), int(node[a + j])) for i, j in forest(size[a:b], sketch[a:b], percent))
+                tied = key[0]
+            # A tied key's last set stays held, so that all that follow are tied to it.
+            run = 0 if tied is None else int(np.searchsorted(key, tied, side="right"))
+            links = list(zip(node[:run][:-1].tolist(), node[:run][1:].tolist()))
+            upto = max(upto, run - 1)
+            same = run + np.flatnonzero(key[run + 1:upto] == key[run:upto][:-1])
+            near = may_link(size[same], sketch[same], size[same + 1], sketch[same + 1], percent)
+            links.extend(zip(node[same[near]].tolist(), node[same[near] + 1].tolist()))
+            # Neighbours that differ too much may still be connected through others.
+            for k in np.unique(key[same[~near]]):
+                a, b = np.searchsorted(key[:upto], k), np.searchsorted(key[:upto], k, side="right")
+                if b - a > 2:
+                    links.extend((int(node[a + i]), int(node[a + j])) for i, j in forest(size[a:b], sketch[a:b], percent))
             held = [column[upto:] for column in held]
             links = sorted(set(links))
             yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in links], pa.int64()) for k in (0, 1)], ["a", "b"])

@@ -63,6 +63,16 @@ def test_near_duplicates_match_all_pairs(docs):
         assert got == {i: (len(s), least[i]) for i, s in sets.items()}
 
 
+def test_sets_of_a_key_in_several_batches_stay_connected(spark):
+    n, rng = 12_500, np.random.default_rng(3)
+    sketches = rng.integers(0, 256, (n, ngram_join.SKETCH_BITS // 8), dtype=np.uint8)
+    rows = [(1 if i < n - 100 else 2, i, 200, sketches[i].tobytes()) for i in range(n)]
+    met = spark.createDataFrame(rows, "key long, node long, n_shingles long, sketch binary").coalesce(1)
+    pairs = {(r.a, r.b) for r in ngram_join.near_pairs(met, 80).collect()}
+    assert pairs >= {(i, i + 1) for i in range(n - 101)}
+    assert all(b < n - 100 for _, b in pairs)
+
+
 def test_lines_match_a_dictionary_of_keys(docs):
     holders = {}
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").lower()
