@@ -156,6 +156,16 @@ def test_base_scores_and_held_out_gain(docs):
         assert r.score < 0
 
 
+def test_rare_words_are_clustered_by_their_own_contexts(spark):
+    # Invented words that all end alike: half of them stand between other neighbours than the rest.
+    sides = [("red", "blue"), ("cold", "warm")]
+    rows = [(i, "{} {}ending {}".format(sides[i % 2][0], i % 4000, sides[i % 2][1]), False) for i in range(16_000)]
+    rows += [(20_000 + i, "red {}ending blue".format(i), True) for i in range(40)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    scores = {r.doc_id - 20_000: r.score for r in class_model.score_documents(texts, 12, 3).where("held_out").collect()}
+    assert min(scores[i] for i in range(0, 40, 2)) > max(scores[i] for i in range(1, 40, 2)) + 1
+
+
 def test_rule_counts_match_plain_loops(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for r in quality.quality_verdicts(docs, quality.fit_quality(docs, labels)).collect():
