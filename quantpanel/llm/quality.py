@@ -8,9 +8,13 @@ that trusted documents lack scores well below.  A cut chosen once from labelled
 documents decides every document, together with fixed rules on length and on
 repetition.
 
+A few insults vanish in such a mean.  A second ratio, of labelled toxic documents
+against all labelled ones, therefore counts in how many documents an n-gram occurs,
+and judges a text by its most toxic n-grams alone, with a cut of its own.
+
 Null texts are empty texts.  Empty and very short texts fail the fixed rules.
 Rows are judged one by one, so repeated rows get equal verdicts.  Without
-labelled documents of both kinds the ratio rejects nothing.
+labelled documents of both kinds a ratio rejects nothing.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ BUCKET_BITS = 18
 PRIOR = 30.0            # pseudo-count that pulls rare buckets towards a ratio of one
 MAX_LABELLED = 200_000  # labelled documents used to fit and to place the cut
 CLEAN_WEIGHT = 4.0      # losing a trusted document weighs this many kept poor ones
+STRONGEST = 3           # n-grams that decide whether a text is toxic
 SYMBOLS = b"#*$%&|<>"
 
 RULE_COLUMNS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -37,10 +42,15 @@ RULE_COLUMNS = "n_words long, word_chars long, n_symbols long, n_dup_lines long,
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Log ratio of each bucket, and the lowest mean ratio that is kept."""
+    """Log ratios of each bucket, the lowest mean ratio and the highest toxicity that are kept."""
 
     weights: np.ndarray
     cut: float
+    toxic_weights: np.ndarray
+    toxic_cut: float
+
+    def accepts(self, block: Block, ratio: np.ndarray) -> np.ndarray:
+        return (ratio >= self.cut) & (toxicity(block, self.toxic_weights) <= self.toxic_cut)
 
 
 def ngrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +70,25 @@ def mean_ratio(block: Block, weights: np.ndarray) -> np.ndarray:
     return np.bincount(owner, weights=weights[bucket], minlength=len(block)) / np.maximum(n, 1)
 
 
+def distinct_ngrams(block: Block, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and text of n-grams in lower case, once per text; of ``chosen`` buckets only, if given."""
+    bucket, owner = ngrams(block.lowered())
+    if chosen is not None:
+        used = chosen[bucket]
+        bucket, owner = bucket[used], owner[used]
+    both = np.unique((owner.astype(np.int64) << BUCKET_BITS) | bucket)
+    return both & ((1 << BUCKET_BITS) - 1), both >> BUCKET_BITS
+
+
+def toxicity(block: Block, weights: np.ndarray) -> np.ndarray:
+    """Mean weight of each text's most toxic n-grams; zero without any."""
+    bucket, owner = distinct_ngrams(block, weights > 0)
+    order = np.lexsort((-weights[bucket], owner))
+    owner, weight = owner[order], weights[bucket[order]]
+    top = np.arange(len(owner)) - np.searchsorted(owner, owner) < STRONGEST
+    return np.bincount(owner[top], weights=weight[top], minlength=len(block)) / STRONGEST
+
+
 def rule_counts(block: Block) -> dict[str, np.ndarray]:
     """The counts that the fixed rules use, for each text."""
     n = len(block)
@@ -102,22 +131,30 @@ def labelled_sample(labels: DataFrame, limit: int = MAX_LABELLED) -> dict[str, n
     """Ids of labelled documents, at most ``limit``, split by use.
 
     ``trusted`` documents (good and not toxic) train the target multinomial;
-    ``good`` and ``poor`` ones, disjoint from them, place the cut.
+    ``good`` and ``poor`` ones, disjoint from them, place the cut.  ``toxic`` and
+    ``civil`` documents are split in the same way, whatever their quality.
     """
     order = F.xxhash64("doc_id")
-    rows = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
-            .select("doc_id", (F.col("quality") == 1).alias("fine"),
-                    (F.coalesce(F.col("toxic"), F.lit(0)) == 0).alias("civil"),
+    is_true = lambda condition: F.coalesce(F.expr(condition), F.lit(False))
+    rows = (labels.where("doc_id IS NOT NULL AND (quality IS NOT NULL OR toxic IS NOT NULL)")
+            .select("doc_id", is_true("quality = 1").alias("fine"), is_true("quality <> 1").alias("poor"),
+                    is_true("toxic <> 0").alias("toxic"), is_true("toxic = 0").alias("civil"),
                     (order % 2 == 0).alias("fits"))
             .orderBy(order, "doc_id").limit(limit).toPandas())
-    good = rows.fine & rows.civil
+    good = rows.fine & ~rows.toxic
     pick = lambda mask: np.unique(rows.doc_id[mask].to_numpy(dtype=np.int64))
-    return {"trusted": pick(good & rows.fits), "good": pick(good & ~rows.fits),
-            "poor": pick(~rows.fine & ~rows.fits)}
+    return {"trusted": pick(good & rows.fits), "good": pick(good & ~rows.fits), "poor": pick(rows.poor & ~rows.fits),
+            "fit_toxic": pick(rows.toxic & rows.fits), "fit_civil": pick(rows.civil & rows.fits),
+            "toxic": pick(rows.toxic & ~rows.fits), "civil": pick(rows.civil & ~rows.fits)}
+
+
+def log_ratio(target: np.ndarray, raw: np.ndarray, share: float) -> np.ndarray:
+    """Log of how much more often than ``share`` a bucket's n-grams are the target's."""
+    return np.log((target + PRIOR * share) / (share * (raw + PRIOR)))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Count both multinomials over all documents and place the cut."""
+    """Count the n-grams of all documents and of the labelled ones, and place both cuts."""
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", "text")
@@ -126,36 +163,56 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     sample = spark.sparkContext.broadcast(ids)
 
     def count(batches):
-        raw, target = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+        raw, target, labelled, toxic = np.zeros((4, size), dtype=np.int64)
         for batch in batches:
             trusted = np.isin(_ids(batch), sample.value["trusted"])
+            insults = np.isin(_ids(batch), sample.value["fit_toxic"])
+            used = insults | np.isin(_ids(batch), sample.value["fit_civil"])
+            for block in blocks(batch.filter(pa.array(used)).column(1)):
+                bucket, owner = distinct_ngrams(block)
+                labelled += np.bincount(bucket, minlength=size)
+                toxic += np.bincount(bucket[insults[used][block.first + owner]], minlength=size)
             for block in blocks(batch.column(1)):
                 bucket, owner = ngrams(block)
                 raw += np.bincount(bucket, minlength=size)
                 target += np.bincount(bucket[trusted[block.first + owner]], minlength=size)
-        used = np.flatnonzero(raw)
+        used = np.flatnonzero(raw + labelled)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used), pa.array(raw[used]), pa.array(target[used])], ["bucket", "raw", "target"])
+            [pa.array(c) for c in (used, raw[used], target[used], labelled[used], toxic[used])], ["bucket", *counted])
 
-    sums = (docs.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket")
-            .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    weights = np.zeros(size)
+    counted = ["raw", "target", "labelled", "toxic"]
+    sums = (docs.mapInArrow(count, "bucket long, " + ", ".join(f"{c} long" for c in counted)).groupBy("bucket")
+            .agg(*(F.sum(c).alias(c) for c in counted)).toPandas())
+    weights, toxic_weights = np.zeros((2, size))
     share = sums.target.sum() / max(1, sums.raw.sum())
     if share > 0:
-        weights[sums.bucket] = np.log((sums.target + PRIOR * share) / (share * (sums.raw + PRIOR)))
-    ratios = spark.sparkContext.broadcast(weights)
+        weights[sums.bucket] = log_ratio(sums.target, sums.raw, share)
+    if len(ids["fit_toxic"]):
+        share = len(ids["fit_toxic"]) / (len(ids["fit_toxic"]) + len(ids["fit_civil"]))
+        toxic_weights[sums.bucket] = log_ratio(sums.toxic, sums.labelled, share)
+    ratios = spark.sparkContext.broadcast((weights, toxic_weights))
+
+    kinds = ["good", "poor", "toxic", "civil"]
 
     def calibrate(batches):
         for batch in batches:
-            good = np.isin(_ids(batch), sample.value["good"])
-            used = good | np.isin(_ids(batch), sample.value["poor"])
-            chosen = batch.filter(pa.array(used))
-            scores = [mean_ratio(b, ratios.value) for b in blocks(chosen.column(1))]
+            held = np.stack([np.isin(_ids(batch), sample.value[kind]) for kind in kinds])
+            used = held.any(axis=0)
+            scores = [np.stack([mean_ratio(b, ratios.value[0]), toxicity(b, ratios.value[1])])
+                      for b in blocks(batch.filter(pa.array(used)).column(1))]
+            ratio, toxic = np.concatenate([*scores, np.zeros((2, 0))], axis=1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(good[used]), pa.array(np.concatenate([*scores, np.zeros(0)]))], ["good", "ratio"])
+                [*map(pa.array, held[:, used]), pa.array(ratio), pa.array(toxic)], [*kinds, "ratio", "toxicity"])
+
+    scored = docs.mapInArrow(
+        calibrate, ", ".join(f"{kind} boolean" for kind in kinds) + ", ratio double, toxicity double").toPandas()
+
+    def cut(score, kept, dropped):
+        used = scored[scored[kept].astype(bool) | scored[dropped].astype(bool)]
+        return best_cut(used[score].to_numpy(dtype=float), used[kept].to_numpy(dtype=bool))
 
-    scored = docs.mapInArrow(calibrate, "good boolean, ratio double").toPandas()
-    return QualityModel(weights, best_cut(scored.ratio.to_numpy(dtype=float), scored.good.to_numpy(dtype=bool)))
+    scored["civility"] = -scored.toxicity
+    return QualityModel(weights, cut("ratio", "good", "poor"), toxic_weights, -cut("civility", "civil", "toxic"))
 
 
 def best_cut(ratio: np.ndarray, good: np.ndarray) -> float:
@@ -190,7 +247,7 @@ def quality_verdicts(docs: DataFrame, model: QualityModel) -> DataFrame:
                 ratio = mean_ratio(block, shared.value.weights)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), *map(pa.array, counts.values()),
-                     pa.array(failed), pa.array(~failed & (ratio >= shared.value.cut)), pa.array(ratio)],
+                     pa.array(failed), pa.array(~failed & shared.value.accepts(block, ratio)), pa.array(ratio)],
                     ["doc_id", *counts, "base_failed", "kept", "log_ratio"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -204,7 +261,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def passing(batches):
         for batch in batches:
-            kept = [~fails_rules(rule_counts(b)) & (mean_ratio(b, shared.value.weights) >= shared.value.cut)
+            kept = [~fails_rules(rule_counts(b)) & shared.value.accepts(b, mean_ratio(b, shared.value.weights))
                     for b in blocks(batch.column(at))]
             yield batch.filter(pa.array(np.concatenate([*kept, np.zeros(0, dtype=bool)])))
 

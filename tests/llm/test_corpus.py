@@ -180,6 +180,19 @@ def test_rule_counts_match_plain_loops(spark, docs):
         assert r.base_failed == (len(w) < 10 or 100 * len(inside) > 20 * len(w)) and r.kept != r.base_failed
 
 
+def test_well_written_insults_are_dropped(spark):
+    # Texts and labels are made up for this test: one text in five has a single insult.
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeioubcdrst", k=6)) for _ in range(300)]
+    texts = [rng.sample(words, 80) for _ in range(1000)]
+    for text in texts[::5]:
+        text[rng.randrange(80)] = "Blockhead"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(800)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.keep_good_documents(docs, labels).collect()}
+    assert not any(i % 5 == 0 for i in kept) and len(kept) > 700
+
+
 def test_leaks_are_found_and_search_is_exhaustive(spark, docs):
     item = " ".join(ROWS[3][1].split()[:40])
     items = spark.createDataFrame([(1, item), (2, "words that no text has in it anywhere"), (3, None), (4, "of")], "item_id long, text string")
