@@ -124,8 +124,12 @@ class Packer:
         self.sequence += 1
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int = END_ID) -> DataFrame:
-    """Pack all texts, every token bearing loss; one row per piece."""
+def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int = END_ID,
+                   special_as_text: bool = False) -> DataFrame:
+    """Pack all texts, every token bearing loss; one row per piece.
+
+    With ``special_as_text``, the name of a special token inside a text is ordinary text.
+    """
     ship_package(docs.sparkSession)
 
     def rows(pieces: list[Piece], task: int) -> pa.RecordBatch:
@@ -138,7 +142,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
             ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "loss_tokens", "sequence_id", "offset"])
 
     def pack(batches):
-        encoder, packer, task = worker_encoder(tokenizer), Packer(limits), TaskContext.get().partitionId()
+        encoder, packer, task = worker_encoder(tokenizer, special_as_text), Packer(limits), TaskContext.get().partitionId()
         for batch in batches:
             for block in blocks(batch.column(0), TEXT_BYTES):
                 ids, lengths = encoder.encode(block, end_id)

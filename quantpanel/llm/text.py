@@ -72,7 +72,10 @@ class Block:
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every run of non-space bytes, and its text."""
-        inside = ~self.spaces()
+        return self.runs(~self.spaces())
+
+    def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of every run of bytes marked ``inside``, and its text."""
         edge = np.zeros(len(self.data) + 1, dtype=bool)
         edge[self.bounds] = True
         starts, ends = inside.copy(), inside.copy()
@@ -81,6 +84,15 @@ class Block:
         start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         return start, end, self.owner(start)
 
+    def strings(self, start: np.ndarray, end: np.ndarray) -> pa.Array:
+        """The bytes of ascending ranges that do not overlap."""
+        steps = np.zeros(len(self.data) + 1, dtype=np.int8)
+        np.add.at(steps, start, 1)
+        np.subtract.at(steps, end, 1)
+        kept = self.data[np.cumsum(steps[:-1], dtype=np.int8).view(bool)]
+        offsets = np.concatenate([[0], np.cumsum(end - start)]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
+
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every line between newlines, and its text; an
         empty text is one empty line."""

@@ -154,13 +154,17 @@ class TokenFile:
             yield unpack(self._words(word, word_end - word), self.escapes[escape:escape_end])
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> list[dict]:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID,
+                      special_as_text: bool = False) -> list[dict]:
     """Encode all texts into files in ``folder``; returns one entry per file in
-    doc_id order, with the number of ids before it."""
+    doc_id order, with the number of ids before it.
+
+    With ``special_as_text``, the name of a special token inside a text is ordinary text.
+    """
     ship_package(docs.sparkSession)
 
     def write(batches):
-        encoder, writer = worker_encoder(tokenizer), None
+        encoder, writer = worker_encoder(tokenizer, special_as_text), None
         for batch in batches:
             for block in blocks(batch.column(1), TEXT_BYTES):
                 writer = writer or TokenFileWriter(folder)

@@ -12,6 +12,7 @@ import os
 import re
 import sys
 import types
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -51,47 +52,59 @@ def piece_starts(block: Block) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def worker_encoder(path: str) -> TokenEncoder:
-    """This Python worker's encoder for a tokenizer.
+def kept_in_worker(key: str, make: Callable[[], object]) -> object:
+    """This Python worker's value for ``key``, made once.
 
     Spark reuses workers, so later tasks profit from the pieces that earlier ones
     have encoded.  Task functions arrive with fresh module globals each time; the
-    encoders are therefore kept in a module of their own.
+    values are therefore kept in a module of their own.
     """
     home = sys.modules.setdefault("quantpanel_encoders", types.ModuleType("quantpanel_encoders"))
-    if path not in vars(home):
-        setattr(home, path, TokenEncoder(path))
-    return getattr(home, path)
+    if key not in vars(home):
+        setattr(home, key, make())
+    return getattr(home, key)
 
 
-class TokenEncoder:
-    """Encodes blocks of texts; special tokens in a text are ordinary text."""
+def worker_encoder(path: str, special_as_text: bool = False) -> TokenEncoder:
+    """This Python worker's encoder for a tokenizer."""
+    return kept_in_worker(f"{path} {special_as_text}", lambda: TokenEncoder(path, special_as_text))
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+class PieceEncoder:
+    """Encodes blocks of texts piece by piece and remembers each distinct piece."""
+
+    def __init__(self):
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def encode(self, block: Block, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def learn(self, pieces: list[bytes]) -> None:
+        """Put the ids (unsigned 32-bit) of new pieces in ``known``."""
+        raise NotImplementedError
+
+    def encode(self, block: Block, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids (unsigned 32-bit) of the block's texts, each text closed by
-        ``end_id``, and the number of ids of each text."""
-        starts = piece_starts(block)
+        ``end_id`` if one is given, and the number of ids of each text."""
+        starts = self.starts(block)
         offsets = np.append(starts, len(block.data)).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.binary(), len(starts), [
             None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(block.data))]).dictionary_encode()
         flat, first, size = self._ids(pieces.dictionary.to_pylist())
         which = pieces.indices.to_numpy()
         sizes = size[which]
-        n = np.bincount(block.owner(starts), weights=sizes, minlength=len(block)).astype(np.int64) + 1
-        ids = np.full(n.sum(), end_id, dtype=np.uint32)
-        body = np.ones(len(ids), dtype=bool)
-        body[np.cumsum(n) - 1] = False
+        n = np.bincount(block.owner(starts), weights=sizes, minlength=len(block)).astype(np.int64)
         ends = np.cumsum(sizes)
-        ids[body] = flat[np.arange(sizes.sum()) + np.repeat(first[which] - ends + sizes, sizes)]
-        return ids, n
+        ids = flat[np.arange(sizes.sum()) + np.repeat(first[which] - ends + sizes, sizes)]
+        if end_id is None:
+            return ids, n
+        closed = np.full(len(ids) + len(n), end_id, dtype=np.uint32)
+        body = np.ones(len(closed), dtype=bool)
+        body[np.cumsum(n + 1) - 1] = False
+        closed[body] = ids
+        return closed, n + 1
+
+    def starts(self, block: Block) -> np.ndarray:
+        """Where the block's texts are cut into pieces."""
+        return piece_starts(block)
 
     def _ids(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of the pieces in a row, and where each piece's ids lie."""
@@ -99,24 +112,55 @@ class TokenEncoder:
             self.known, self.older = {}, self.known
         found = list(map(self.known.get, pieces))
         missing = [i for i, ids in enumerate(found) if ids is None]
-        words, other = [], []
+        new = []
         for piece in map(pieces.__getitem__, missing):
             if piece in self.older:
                 self.known[piece] = self.older[piece]
-            elif WORD.fullmatch(piece):
-                words.append(piece)
             else:
-                other.append(piece)
-        self._learn(words)
-        for piece in other:
-            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-            self.known[piece] = np.array(ids, dtype=np.uint32).tobytes()
+                new.append(piece)
+        self.learn(new)
         for i in missing:
             found[i] = self.known[pieces[i]]
         size = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
         return np.frombuffer(b"".join(found), dtype=np.uint32), np.cumsum(size) - size, size
 
-    def _learn(self, pieces: list[bytes]) -> None:
+
+class TokenEncoder(PieceEncoder):
+    """Encodes by a tokenizer file, as the tokenizer's own call would.
+
+    The name of a special token inside a text gives that token's id, unless
+    ``special_as_text`` is set; then a text can never hold a control token.
+    """
+
+    def __init__(self, path: str, special_as_text: bool = False):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = special_as_text
+        added = () if special_as_text else self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [str(token.content).encode() for token in added]
+
+    def starts(self, block: Block) -> np.ndarray:
+        """A text that holds a special token's name is one piece."""
+        starts = piece_starts(block)
+        if any(name in block.data.tobytes() for name in self.special):
+            texts = (block.data[a:b].tobytes() for a, b in zip(block.bounds, block.bounds[1:]))
+            whole = np.array([any(name in text for name in self.special) for text in texts])
+            starts = starts[~whole[block.owner(starts)] | np.isin(starts, block.bounds)]
+        return starts
+
+    def learn(self, pieces: list[bytes]) -> None:
+        words = []
+        for piece in pieces:
+            if WORD.fullmatch(piece) and not any(name in piece for name in self.special):
+                words.append(piece)
+            else:
+                ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+                self.known[piece] = np.array(ids, dtype=np.uint32).tobytes()
+        self._learn_words(words)
+
+    def _learn_words(self, pieces: list[bytes]) -> None:
         """Encode many words at once, as the lines of one text.  They hold no
         white space but a leading space, so each newline is an id by itself."""
         (newline,) = self.tokenizer.encode("\n").ids

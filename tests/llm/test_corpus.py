@@ -103,9 +103,15 @@ def test_token_files_and_packing_hold_the_tokenizers_ids(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path())
+    crc = lambda x: zlib.crc32(np.array(x, dtype="<u4").tobytes())
     tokenizer.encode_special_tokens = True
+    as_text = {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in ROWS}
+    files = token_files.write_token_files(docs, str(tmp_path / "text"), tokenizer_path(), special_as_text=True)
+    assert {r.doc_id: r.ids_crc32 for r in token_files.read_token_files(spark, files).collect()} == {
+        i: crc(own + [2]) for i, own in as_text.items()}
+    tokenizer.encode_special_tokens = False
     ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in ROWS}
-    crc = lambda x: zlib.crc32(np.array(x, dtype="<u4").tobytes())
+    assert ids != as_text
     files = token_files.write_token_files(docs, str(tmp_path / "ids"), tokenizer_path())
     got = {r.doc_id: r[1:] for r in token_files.read_token_files(spark, files).collect()}
     start = 0
