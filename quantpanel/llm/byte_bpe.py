@@ -18,8 +18,8 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +29,15 @@ from pyspark.sql import functions as F
 
 from quantpanel.llm.store import read
 from quantpanel.llm.text import Block, blocks, mix
-from quantpanel.llm.token_ids import MAX_PIECES, TEXT_BYTES, PieceEncoder, kept_in_worker
+from quantpanel.llm.token_ids import TEXT_BYTES, PieceEncoder, kept_in_worker
 from quantpanel.session import ship_package
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Contractions, words, numbers and signs with one leading space, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS_PER_BUCKET = 3
+DECODED = 1 << 20     # ids decoded at once
+MAX_PIECES = 150_000  # in each of two generations that a Python worker remembers
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,19 +100,21 @@ def slots_of(keys: np.ndarray, displacement: np.ndarray, n: int) -> np.ndarray:
 
 def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of a pre-token by merging its bytes, the pair of lowest rank first."""
-    n = len(piece)
-    after, before = [*range(1, n + 1), 0], [*range(-1, n)]
+    n, rank_of = len(piece), ranks.get
+    after, before = list(range(1, n + 1)), list(range(-1, n))
     heap = [(ranks[pair], at, at + 2) for at in range(n - 1) if (pair := piece[at: at + 2]) in ranks]
     heapify(heap)
     while heap:
         _, at, end = heappop(heap)
         middle = after[at]
-        if not at < middle < n or after[middle] != end:
+        if middle < 0 or middle >= n or after[middle] != end:
             continue  # one of the two has been merged with another neighbour
         after[at], before[end], after[middle] = end, at, -1
-        for left, right in ((before[at], end), (at, after[end])):
-            if left >= 0 and right > end - (left < at) and (rank := ranks.get(piece[left:right])) is not None:
-                heappush(heap, (rank, left, right))
+        left = before[at]
+        if left >= 0 and (rank := rank_of(piece[left:end])) is not None:
+            heappush(heap, (rank, left, end))
+        if end < n and (rank := rank_of(piece[at: after[end]])) is not None:
+            heappush(heap, (rank, at, after[end]))
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at: after[at]]])
@@ -124,16 +128,16 @@ class RankEncoder(PieceEncoder):
     def __init__(self, tokens: list[bytes], ids: np.ndarray, displacement: np.ndarray, pattern: str):
         import regex
 
-        super().__init__()
+        super().__init__(MAX_PIECES)
         self.split = regex.compile(pattern).findall
-        ranks = dict(zip(tokens, ids.tolist()))
-        self.merge = lru_cache(MAX_PIECES)(lambda piece: array("I", merged(piece, ranks)).tobytes())
+        self.ranks = ranks = dict(zip(tokens, ids.tolist()))
         self.tokens, self.ids, self.displacement = pa.array(tokens, pa.binary()), ids, displacement
-        size = np.zeros(int(ids.max()) + 1, dtype=np.int64)
-        size[ids] = np.fromiter(map(len, tokens), dtype=np.int64)
-        first = np.zeros(len(size), dtype=np.int64)
-        first[ids] = np.cumsum(size[ids]) - size[ids]
-        self.size, self.first, self.data = size, first, np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        self.by_id = pa.array(list(map({i: t for t, i in ranks.items()}.get, range(int(ids.max(initial=-1)) + 1))), pa.binary())
+
+    def merge(self, part: bytes) -> bytes:
+        """The ids of a pre-token outside the vocabulary, which is also a piece of its own."""
+        self.known[part] = ids = array("I", merged(part, self.ranks)).tobytes()
+        return ids
 
     def learn(self, pieces: list[bytes]) -> None:
         split = [self.split(piece.decode()) for piece in pieces]
@@ -144,18 +148,20 @@ class RankEncoder(PieceEncoder):
         slot = slots_of(hashes_of(parts), self.displacement, len(self.tokens))
         whole = pc.equal(self.tokens.take(pa.array(slot)), parts).to_pylist()
         raw = self.ids[slot].astype("<u4").tobytes()
-        codes = [raw[4 * i: 4 * i + 4] if hit else self.merge(part)
+        codes = [raw[4 * i: 4 * i + 4] if hit else self.known.get(part) or self.older.get(part) or self.merge(part)
                  for i, (hit, part) in enumerate(zip(whole, parts.to_pylist()))]
         end = 0
         for piece, found in zip(pieces, split):
             start, end = end, end + len(found)
             self.known[piece] = codes[start] if end == start + 1 else b"".join(codes[start:end])
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all ids in a row, and how many each id gives."""
-        sizes = self.size[ids]
-        ends = np.cumsum(sizes)
-        return self.data[np.arange(sizes.sum()) + np.repeat(self.first[ids] - ends + sizes, sizes)], sizes
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for; none for a null."""
+        tokens = self.by_id.take(lists.flatten())
+        _, offsets, data = tokens.buffers()
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        ends = np.frombuffer(offsets, np.int32)[np.concatenate([[0], np.cumsum(sizes)])]
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), data])
 
 
 def shared_vocabulary(spark: SparkSession, path: str, pattern: str):
@@ -192,12 +198,11 @@ def decode_documents(encoded: DataFrame, path: str, pattern: str = PATTERN) -> D
 
     def decode(batches):
         for batch in batches:
-            lists = batch.column(1)
-            bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
-            data, sizes = encoder().decode(lists.flatten().to_numpy())
-            ends = np.concatenate([[0], np.cumsum(sizes)])[bounds].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.Array.from_buffers(
-                pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(data)])], ["doc_id", "ids", "data"])
+            sizes = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy()
+            group = np.cumsum(sizes) // DECODED  # rows that are decoded together
+            for start, end in pairwise([*np.flatnonzero(np.diff(group, prepend=-1)), len(batch)]):
+                rows = batch.slice(start, end - start)
+                yield pa.RecordBatch.from_arrays([*rows.columns, encoder().decode(rows.column(1))], ["doc_id", "ids", "data"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, data binary")
 

@@ -73,7 +73,8 @@ def worker_encoder(path: str, special_as_text: bool = False) -> TokenEncoder:
 class PieceEncoder:
     """Encodes blocks of texts piece by piece and remembers each distinct piece."""
 
-    def __init__(self):
+    def __init__(self, max_pieces: int = MAX_PIECES):
+        self.max_pieces = max_pieces
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -108,7 +109,7 @@ class PieceEncoder:
 
     def _ids(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of the pieces in a row, and where each piece's ids lie."""
-        if len(self.known) > MAX_PIECES:
+        if len(self.known) > self.max_pieces:
             self.known, self.older = {}, self.known
         found = list(map(self.known.get, pieces))
         missing = [i for i, ids in enumerate(found) if ids is None]
