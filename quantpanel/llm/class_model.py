@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantpanel.llm.store import read, stored
+from quantpanel.llm.store import read, shared_with_tasks, stored
 from quantpanel.llm.text import Block, blocks
 from quantpanel.session import ship_package
 
@@ -103,8 +103,8 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
         n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        known = counts.where(F.col("n") >= min(LEAST, n_tokens * FRONT_SHARE)).select("word", "n").toPandas()
-        word, n = known.word.to_numpy(dtype=np.int64).view(np.uint64), known.n.to_numpy(dtype=np.int64)
+        known = counts.where(F.col("n") >= min(LEAST, n_tokens * FRONT_SHARE)).select("word", "n").toArrow()
+        word, n = known["word"].to_numpy().view(np.uint64), known["n"].to_numpy()
         order = np.argsort(word)
         word, n = word[order], n[order]
         end = int(n[word == END].sum())
@@ -114,9 +114,9 @@ class Vocabulary:
         unit = np.arange(front, front + len(word), dtype=np.int32)
         unit[single], unit[word == END] = np.arange(1, len(single) + 1), 0
         rest = counts.where(F.col("n") < min(LEAST, n_tokens * FRONT_SHARE))
-        endings = rest.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+        endings = rest.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
         by_ending = np.zeros((2, ENDINGS), dtype=np.int64)
-        by_ending[:, endings.ending.to_numpy(dtype=np.int64)] = endings[["n", "words"]].to_numpy(dtype=np.int64).T
+        by_ending[:, endings["ending"].to_numpy()] = endings["n"].to_numpy(), endings["words"].to_numpy()
         own = unit >= front
         return cls(n_tokens, n_words, front, word, n, unit,
                    np.concatenate([[end], n[single], by_ending[0], n * own]),
@@ -136,14 +136,14 @@ class Vocabulary:
 
 def encoded_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each text as its units, its rare words, and the sums of its known words."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = shared_with_tasks(docs.sparkSession, vocabulary)
 
     def encode(batches):
-        row = TaskContext.get().partitionId() << 36
+        row, vocabulary = TaskContext.get().partitionId() << 36, shared()
         for batch in batches:
             for block in blocks(batch.column(0)):
                 word, ending, owner = tokens(block)
-                unit, count = shared.value.look_up(word, ending)
+                unit, count = vocabulary.look_up(word, ending)
                 n, rare = len(block), count < 0
                 bounds = np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)
                 units = pa.Array.from_buffers(pa.binary(), n, [
@@ -364,13 +364,14 @@ def score_documents(docs: DataFrame, n_classes: int = CLASSES, rounds: int = ROU
     counts = stored(word_counts(docs.where("NOT held_out")), "word-counts")
     vocabulary = Vocabulary.of(counts)
     encoded = stored(encoded_texts(docs, vocabulary), "encoded")
-    model = spark.sparkContext.broadcast(fit_classes(encoded, vocabulary, n_classes, rounds))
+    shared = shared_with_tasks(spark, fit_classes(encoded, vocabulary, n_classes, rounds))
 
     def by_class(batches):
+        model = shared()
         for batch in batches:
             stream = unit_stream(batch.column(batch.num_columns - 1))
-            group = model.value.classes[stream]
-            steps = model.value.transition[group[:-1], group[1:]] - model.value.divisor[stream[1:]]
+            group = model.classes[stream]
+            steps = model.transition[group[:-1], group[1:]] - model.divisor[stream[1:]]
             first = np.concatenate([[0], np.cumsum(batch.column(3).to_numpy())])[:-1]
             sums = np.add.reduceat(steps, first) if len(first) else steps
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums)], [*batch.schema.names[:-1], "steps"])

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantpanel.llm.store import read
+from quantpanel.llm.store import read, shared_with_tasks
 from quantpanel.llm.text import Block, blocks, chain
 from quantpanel.session import ship_package
 
@@ -65,7 +65,7 @@ class ItemIndex:
 
     def _post(self, segments: list[np.ndarray]) -> None:
         n = len(segments)
-        lengths = np.array([len(s) for s in segments])
+        lengths = np.array([len(s) for s in segments], dtype=np.int64)
         segment = np.repeat(np.arange(n), lengths)
         words = np.concatenate([*segments, np.zeros(0, dtype=np.uint64)])
         self.terms, term = np.unique(words, return_inverse=True)
@@ -205,12 +205,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     ship_package(spark)
 
     def search(index):
-        shared = spark.sparkContext.broadcast(index)
+        shared = shared_with_tasks(spark, index)
 
         def leaks(batches):
+            index = shared()
             for batch in batches:
                 for block in blocks(batch.column(0)):
-                    found = shared.value.leaks(block)
+                    found = index.leaks(block)
                     texts, *columns = zip(*found) if found else [()] * 5
                     ids = batch.column(1).take(pa.array([block.first + t for t in texts], pa.int64()))
                     kinds = pa.int64(), pa.float64(), pa.float64(), pa.float64()
@@ -228,13 +229,14 @@ def drop_leaking_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     at = docs.columns.index("text")
     for index in item_shards(items):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        shared = shared_with_tasks(docs.sparkSession, index)
 
         def clean(batches, shared=shared):
+            index = shared()
             for batch in batches:
                 kept = np.ones(len(batch), dtype=bool)
                 for block in blocks(batch.column(at)):
-                    kept[[block.first + leak[0] for leak in shared.value.leaks(block)]] = False
+                    kept[[block.first + leak[0] for leak in index.leaks(block)]] = False
                 yield batch.filter(pa.array(kept))
 
         docs = docs.mapInArrow(clean, docs.schema)

@@ -15,6 +15,7 @@ their lines and are not counted.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import reduce
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantpanel.llm.store import read
+from quantpanel.llm.store import read, stored
 from quantpanel.llm.text import Block, blocks, mix
 from quantpanel.session import run_dir, ship_package
 
@@ -30,6 +31,7 @@ MIN_CHARS = 20
 MIN_DOCS = 3
 BATCHES = 3
 FAN_IN = 2
+RUN = "key long, n_docs long, last_doc long"
 
 
 def line_keys(block: Block, min_chars: int) -> tuple[np.ndarray, ...]:
@@ -63,19 +65,22 @@ def keyed_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 
 class LineRuns:
-    """Levelled sorted runs (key, n_docs, last_doc) in a shared folder."""
+    """Levelled sorted runs (key, n_docs, last_doc) in a shared folder.
 
-    def __init__(self, spark: SparkSession, path: str, fan_in: int = FAN_IN):
+    ``levels`` names the runs in use.  Whoever cleans batches over several sessions
+    keeps that list and passes it in again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = FAN_IN, levels: list[list[str]] | None = None):
         self.spark, self.path, self.fan_in = spark, path, fan_in
-        self.levels: list[list[str]] = []
-        self.written = 0
+        self.levels = [list(runs) for runs in levels or []]
 
     def add(self, keyed: DataFrame) -> None:
         """Add the keys of one batch of new documents as a run."""
-        self._write(keyed.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")), 0)
+        self._write(keyed.groupBy("key").agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("last_doc")), 0)
 
     def _write(self, run: DataFrame, level: int) -> None:
-        path, self.written = f"{self.path}/run-{self.written}", self.written + 1
+        path = f"{self.path}/run-{uuid.uuid4().hex}"
         run.sortWithinPartitions("key").write.parquet(path)
         while len(self.levels) <= level:
             self.levels.append([])
@@ -86,8 +91,9 @@ class LineRuns:
             self._write(merged, level + 1)
 
     def _merge(self, paths: list[str]) -> DataFrame:
-        runs = [self.spark.read.schema("key long, n_docs long, last_doc long").parquet(p) for p in paths]
-        return (reduce(DataFrame.union, runs).groupBy("key")
+        runs = [self.spark.read.schema(RUN).parquet(p) for p in paths]
+        none = self.spark.createDataFrame([], RUN)
+        return (reduce(DataFrame.union, runs, none).groupBy("key")
                 .agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc")))
 
     def keys(self) -> DataFrame:
@@ -125,11 +131,12 @@ def _kept(batch: pa.RecordBatch, text: int, dropped: int, min_chars: int):
             yield lines.stop - lines.start, gone, left
 
 
-def _with_dropped(docs: DataFrame, **rules) -> DataFrame:
-    """The documents with the array column of keys that each of them loses."""
-    lost = repeated_lines(docs, **rules).select(F.col("doc_id").alias("_lost_by"), F.col("dropped").alias("_dropped"))
-    return (docs.join(lost, docs.doc_id == F.col("_lost_by"), "left")
-            .withColumn("_dropped", F.coalesce("_dropped", F.expr("CAST(array() AS ARRAY<LONG>)"))).drop("_lost_by"))
+def _with_dropped(docs: DataFrame, lost: DataFrame) -> DataFrame:
+    """The documents and, as the last column, the keys that each of them loses."""
+    lost = lost.select(F.col("doc_id").alias("loser"), "dropped").alias("lost")
+    name = max(docs.columns, key=len) + "_"  # taken by no column
+    return docs.alias("docs").join(lost, F.col("docs.doc_id") == F.col("lost.loser"), "left").select(
+        "docs.*", F.coalesce("lost.dropped", F.expr("CAST(array() AS ARRAY<LONG>)")).alias(name))
 
 
 def line_report(docs: DataFrame, min_chars: int = MIN_CHARS, **rules) -> DataFrame:
@@ -142,12 +149,34 @@ def line_report(docs: DataFrame, min_chars: int = MIN_CHARS, **rules) -> DataFra
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(gone, pa.int64()), pa.array(digest, pa.string())],
                 ["doc_id", "n_lines", "n_dropped", "kept_sha256"])
 
-    return _with_dropped(docs.select("doc_id", "text"), min_chars=min_chars, **rules).mapInArrow(
+    docs = docs.select("doc_id", "text")
+    return _with_dropped(docs, repeated_lines(docs, min_chars=min_chars, **rules)).mapInArrow(
         report, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, **rules) -> DataFrame:
     """The documents without their repeated lines; all columns stay."""
+    return _without(docs, repeated_lines(docs, min_chars=min_chars, **rules), min_chars)
+
+
+def clean_batch(docs: DataFrame, runs: LineRuns, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Clean new documents by the stored runs, then add their own lines to the runs.
+
+    A line goes once the earlier documents and the batch together hold it ``min_docs``
+    times.  One copy stays: with the earlier documents if they have any, else with the
+    largest doc_id of the batch.  Earlier texts are not read again.
+    """
+    keyed = stored(keyed_lines(docs, min_chars).distinct(), "batch-lines")
+    own = keyed.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("last"))
+    known = runs.keys().hint("merge")
+    shared = own.join(known, "key", "left").where(F.col("n") + F.coalesce("n_docs", F.lit(0)) >= min_docs)
+    lost = stored(keyed.join(shared, "key").where("n_docs IS NOT NULL OR doc_id < last")
+                  .groupBy("doc_id").agg(F.collect_set("key").alias("dropped")), "batch-lost-lines")
+    runs.add(keyed)
+    return _without(docs, lost, min_chars)
+
+
+def _without(docs: DataFrame, lost: DataFrame, min_chars: int) -> DataFrame:
     at = docs.columns.index("text")
 
     def cleaned(batches):
@@ -157,7 +186,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, **rules) ->
             columns[at] = pa.array(left, batch.column(at).type)
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
-    return _with_dropped(docs, min_chars=min_chars, **rules).mapInArrow(cleaned, docs.schema)
+    return _with_dropped(docs, lost).mapInArrow(cleaned, docs.schema)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

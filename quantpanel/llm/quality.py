@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantpanel.llm.store import read
+from quantpanel.llm.store import read, shared_with_tasks
 from quantpanel.llm.text import Block, blocks, chain, mix, per_text
 from quantpanel.session import ship_package
 
@@ -140,12 +140,12 @@ def labelled_sample(labels: DataFrame, limit: int = MAX_LABELLED) -> dict[str, n
             .select("doc_id", is_true("quality = 1").alias("fine"), is_true("quality <> 1").alias("poor"),
                     is_true("toxic <> 0").alias("toxic"), is_true("toxic = 0").alias("civil"),
                     (order % 2 == 0).alias("fits"))
-            .orderBy(order, "doc_id").limit(limit).toPandas())
-    good = rows.fine & ~rows.toxic
-    pick = lambda mask: np.unique(rows.doc_id[mask].to_numpy(dtype=np.int64))
-    return {"trusted": pick(good & rows.fits), "good": pick(good & ~rows.fits), "poor": pick(rows.poor & ~rows.fits),
-            "fit_toxic": pick(rows.toxic & rows.fits), "fit_civil": pick(rows.civil & rows.fits),
-            "toxic": pick(rows.toxic & ~rows.fits), "civil": pick(rows.civil & ~rows.fits)}
+            .orderBy(order, "doc_id").limit(limit).toArrow())
+    ids, fine, poor, toxic, civil, fits = (column.to_numpy() for column in rows.columns)
+    pick = lambda mask: np.unique(ids[mask])
+    return {"trusted": pick(fine & ~toxic & fits), "good": pick(fine & ~toxic & ~fits), "poor": pick(poor & ~fits),
+            "fit_toxic": pick(toxic & fits), "fit_civil": pick(civil & fits),
+            "toxic": pick(toxic & ~fits), "civil": pick(civil & ~fits)}
 
 
 def log_ratio(target: np.ndarray, raw: np.ndarray, share: float) -> np.ndarray:
@@ -182,14 +182,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     counted = ["raw", "target", "labelled", "toxic"]
     sums = (docs.mapInArrow(count, "bucket long, " + ", ".join(f"{c} long" for c in counted)).groupBy("bucket")
-            .agg(*(F.sum(c).alias(c) for c in counted)).toPandas())
+            .agg(*(F.sum(c).alias(c) for c in counted)).toArrow())
+    bucket, *sums = (column.to_numpy() for column in sums.columns)
+    sums = dict(zip(counted, sums))
     weights, toxic_weights = np.zeros((2, size))
-    share = sums.target.sum() / max(1, sums.raw.sum())
+    share = sums["target"].sum() / max(1, sums["raw"].sum())
     if share > 0:
-        weights[sums.bucket] = log_ratio(sums.target, sums.raw, share)
+        weights[bucket] = log_ratio(sums["target"], sums["raw"], share)
     if len(ids["fit_toxic"]):
         share = len(ids["fit_toxic"]) / (len(ids["fit_toxic"]) + len(ids["fit_civil"]))
-        toxic_weights[sums.bucket] = log_ratio(sums.toxic, sums.labelled, share)
+        toxic_weights[bucket] = log_ratio(sums["toxic"], sums["labelled"], share)
     ratios = spark.sparkContext.broadcast((weights, toxic_weights))
 
     kinds = ["good", "poor", "toxic", "civil"]
@@ -205,13 +207,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
                 [*map(pa.array, held[:, used]), pa.array(ratio), pa.array(toxic)], [*kinds, "ratio", "toxicity"])
 
     scored = docs.mapInArrow(
-        calibrate, ", ".join(f"{kind} boolean" for kind in kinds) + ", ratio double, toxicity double").toPandas()
+        calibrate, ", ".join(f"{kind} boolean" for kind in kinds) + ", ratio double, toxicity double").toArrow()
+    scored = {name: scored[name].to_numpy() for name in scored.column_names}
 
     def cut(score, kept, dropped):
-        used = scored[scored[kept].astype(bool) | scored[dropped].astype(bool)]
-        return best_cut(used[score].to_numpy(dtype=float), used[kept].to_numpy(dtype=bool))
+        used = scored[kept] | scored[dropped]
+        return best_cut(scored[score][used], scored[kept][used])
 
-    scored["civility"] = -scored.toxicity
+    scored["civility"] = -scored["toxicity"]
     return QualityModel(weights, cut("ratio", "good", "poor"), toxic_weights, -cut("civility", "civil", "toxic"))
 
 
@@ -237,17 +240,18 @@ def _ids(batch: pa.RecordBatch) -> np.ndarray:
 def quality_verdicts(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Rule counts, mean log ratio and verdict of every document."""
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = shared_with_tasks(docs.sparkSession, model)
 
     def judge(batches):
+        model = shared()
         for batch in batches:
             for block in blocks(batch.column(1)):
                 counts = rule_counts(block)
                 failed = fails_rules(counts)
-                ratio = mean_ratio(block, shared.value.weights)
+                ratio = mean_ratio(block, model.weights)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), *map(pa.array, counts.values()),
-                     pa.array(failed), pa.array(~failed & shared.value.accepts(block, ratio)), pa.array(ratio)],
+                     pa.array(failed), pa.array(~failed & model.accepts(block, ratio)), pa.array(ratio)],
                     ["doc_id", *counts, "base_failed", "kept", "log_ratio"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -256,12 +260,13 @@ def quality_verdicts(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels))
+    shared = shared_with_tasks(docs.sparkSession, fit_quality(docs, labels))
     at = docs.columns.index("text")
 
     def passing(batches):
+        model = shared()
         for batch in batches:
-            kept = [~fails_rules(rule_counts(b)) & shared.value.accepts(b, mean_ratio(b, shared.value.weights))
+            kept = [~fails_rules(rule_counts(b)) & model.accepts(b, mean_ratio(b, model.weights))
                     for b in blocks(batch.column(at))]
             yield batch.filter(pa.array(np.concatenate([*kept, np.zeros(0, dtype=bool)])))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quantpanel.session import run_dir, ship_package
@@ -13,6 +15,23 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def shared_with_tasks(spark: SparkSession, value: object) -> Callable[[], object]:
+    """Broadcast an object of this package; tasks call the result to get it.
+
+    A broadcast value is pickled with a mere reference to its class, which workers may
+    not be able to import.  So only the object's fields are broadcast, and its class
+    travels with the task's function.
+    """
+    kind, fields = type(value), spark.sparkContext.broadcast(vars(value))
+
+    def rebuilt():
+        again = object.__new__(kind)
+        again.__dict__.update(fields.value)
+        return again
+
+    return rebuilt
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 

@@ -2,15 +2,18 @@
 
 import hashlib
 import math
+import pickle
 import random
+import types
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from quantpanel.llm import (class_model, decontaminate, lines, ngram_join, packing, quality, substrings, token_files,
-                            url_filter, warc)
+import corpus_pipeline
+from quantpanel.llm import (class_model, decontaminate, lines, ngram_join, packing, quality, store, substrings,
+                            token_files, url_filter, warc)
 from quantpanel.llm.token_ids import tokenizer_path
 
 SHARED = "all rights reserved by the owners of this page and of every copy"
@@ -240,3 +243,57 @@ def test_empty_tables(spark, docs):
     assert ngram_join.similar_documents(none).count() == lines.line_report(none).count() == 0
     assert substrings.remove_repeats(none).count() == packing.pack_documents(none, tokenizer_path()).count() == 0
     assert class_model.score_documents(none.selectExpr("*", "false AS held_out")).count() == 0
+
+
+def test_repeated_rows_count_as_one_document(spark):
+    line = "a line that is long enough to be counted"
+    rows = [(1, line, "x"), (1, line, "x"), (2, line, "x"), (3, "another", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, dropped string")
+    assert sorted(map(tuple, lines.drop_repeated_lines(docs).collect())) == rows
+
+
+def test_a_new_batch_is_cleaned_by_stored_line_runs(spark, tmp_path):
+    first, second, third = (f"line number {i} of some length" for i in range(3))
+    batch = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    runs = lines.LineRuns(spark, str(tmp_path))
+    assert lines.clean_batch(batch([(1, first), (2, f"{first}\n{second}")]), runs).count() == 2
+    again = lines.LineRuns(spark, str(tmp_path), levels=runs.levels)
+    cleaned = lines.clean_batch(batch([(3, f"{first}\n{second}"), *((i, f"{third}\n{i}") for i in (4, 5, 6))]), again)
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {3: second, 4: "4", 5: "5", 6: f"{third}\n6"}
+    assert {r.n_docs for r in again.keys().collect()} == {2, 3}
+
+
+def test_documents_without_any_benchmark_items_stay(spark, docs):
+    items = spark.createDataFrame([], "item_id long, text string")
+    assert decontaminate.find_leaks(docs, items).isEmpty()
+    assert decontaminate.drop_leaking_documents(docs, items).count() == len(ROWS)
+
+
+def test_broadcast_objects_do_not_name_their_module(spark):
+    sent = []
+
+    class Context:
+        def broadcast(self, value):
+            sent.append(pickle.dumps(value))
+            return types.SimpleNamespace(value=value)
+
+    model = quality.QualityModel(np.zeros(3), 0.5, np.zeros(3), 1.0)
+    assert store.shared_with_tasks(types.SimpleNamespace(sparkContext=Context()), model)().cut == 0.5
+    assert b"quantpanel" not in sent[0]
+
+
+def test_pipeline_keeps_the_columns_and_packs_what_is_left(spark, tmp_path):
+    rng = random.Random(3)
+    # Invented prose: good texts, some with copies, one with a benchmark item, and poor ones.
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(300)]
+    texts = [" ".join(rng.choices(words, k=80)) for _ in range(60)] + ["# $ %"] * 5
+    item = " ".join(rng.choices(words, k=20))
+    texts += [texts[3], texts[4], texts[5] + " " + item]
+    rows = [(i, t, "en", "made up", len(t)) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i < 60), 0) for i in range(65)], "doc_id long, quality int, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()}
+    assert kept == set(range(60))
