@@ -20,7 +20,7 @@ import pyarrow as pa
 from quantpanel.llm.text import Block
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-MAX_PIECES = 400_000  # in each of two generations that a Python worker remembers
+MAX_PIECES = 300_000  # in each of two generations that a Python worker remembers
 TEXT_BYTES = 4 << 20  # of text per block, so that pieces repeat within it
 WORD = re.compile(rb" ?[!-~\xc3-\xe0\x80-\xbf]+")  # surely without inner white space
 
@@ -140,38 +140,45 @@ class TokenEncoder(PieceEncoder):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
         added = () if special_as_text else self.tokenizer.get_added_tokens_decoder().values()
-        self.special = [str(token.content).encode() for token in added]
+        self.special = re.compile(b"|".join(re.escape(str(token.content).encode()) for token in added) or b"(?!)")
 
     def starts(self, block: Block) -> np.ndarray:
         """A text that holds a special token's name is one piece."""
         starts = piece_starts(block)
-        if any(name in block.data.tobytes() for name in self.special):
-            texts = (block.data[a:b].tobytes() for a, b in zip(block.bounds, block.bounds[1:]))
-            whole = np.array([any(name in text for name in self.special) for text in texts])
+        if self.special.search(block.data):
+            whole = np.array([self.special.search(block.data[a:b]) is not None for a, b in zip(block.bounds, block.bounds[1:])])
             starts = starts[~whole[block.owner(starts)] | np.isin(starts, block.bounds)]
         return starts
 
     def learn(self, pieces: list[bytes]) -> None:
         words = []
         for piece in pieces:
-            if WORD.fullmatch(piece) and not any(name in piece for name in self.special):
+            if WORD.fullmatch(piece):
                 words.append(piece)
             else:
-                ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-                self.known[piece] = np.array(ids, dtype=np.uint32).tobytes()
-        self._learn_words(words)
+                self._learn_one(piece)
+        for at in range(0, len(words), 20_000):
+            part = words[at: at + 20_000]
+            text = b"\n".join([*part, b"."])
+            if self.special.search(text):
+                for piece in part:
+                    self._learn_one(piece)
+            else:
+                self._learn_words(part, text.decode())
+
+    def _learn_one(self, piece: bytes) -> None:
+        ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+        self.known[piece] = np.array(ids, dtype=np.uint32).tobytes()
 
-    def _learn_words(self, pieces: list[bytes]) -> None:
+    def _learn_words(self, words: list[bytes], text: str) -> None:
         """Encode many words at once, as the lines of one text.  They hold no
         white space but a leading space, so each newline is an id by itself."""
         (newline,) = self.tokenizer.encode("\n").ids
-        for at in range(0, len(pieces), 20_000):
-            part = pieces[at: at + 20_000]
-            (encoded,) = self.tokenizer.encode_batch_fast([b"\n".join([*part, b"."]).decode()], add_special_tokens=False)
-            ids = np.array(encoded.ids, dtype=np.uint32)
-            ends = np.flatnonzero(ids == newline)
-            if len(ends) != len(part):
-                raise ValueError("the tokenizer merges newlines with words")
-            raw, begin = ids.tobytes(), 0
-            for piece, end in zip(part, (4 * ends).tolist()):
-                self.known[piece], begin = raw[begin:end], end + 4
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype=np.uint32)
+        ends = np.flatnonzero(ids == newline)
+        if len(ends) != len(words):
+            raise ValueError("the tokenizer merges newlines with words")
+        raw, begin = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            self.known[word], begin = raw[begin:end], end + 4
