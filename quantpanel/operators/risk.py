@@ -6,18 +6,23 @@ positions that lasts until the symbol's next bar, and the interval is
 exploded into exactly the positions it covers.  The panel date list is
 bounded by the calendar, so numbering it in one ordered window is cheap.
 
-Covariances come from a self-join of the centred panel on ``bar_time``
-summed per symbol pair.  The Ledoit-Wolf intensity needs only three sums
+Covariances are a block matrix product of one return vector per symbol.  The Ledoit-Wolf intensity needs only three sums
 (a trace, a Frobenius norm and a fourth moment), computed without the pair
 table, so a portfolio's covariance can be restricted to its selected assets.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantpanel.operators.joins import broadcast_if_bounded
+from quantpanel.session import materialize, ship_package
+
+BLOCK_SYMBOLS = 1000  # symbols in a block of the covariance, so a million pairs in a task
 
 
 def return_panel(bars: DataFrame, lookback: int = 252, exclude: str | None = "IDX",
@@ -64,53 +69,85 @@ def return_panel(bars: DataFrame, lookback: int = 252, exclude: str | None = "ID
     return kept.join(ordered, "pos", "inner").select("bar_time", "symbol", "ret")
 
 
-def centred(panel: DataFrame) -> DataFrame:
-    """Returns minus each symbol's mean over the panel."""
-    mean = F.avg("ret").over(Window.partitionBy("symbol"))
-    return panel.select("bar_time", "symbol", (F.col("ret") - mean).alias("x"))
+def return_vectors(panel: DataFrame) -> DataFrame:
+    """``(symbol, x)``: each symbol's returns minus their mean, in order of date.
+
+    The panel has every kept symbol on every date, so all vectors are equally long,
+    at most the lookback.
+    """
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("bar_time", "ret"))), lambda r: r["ret"])
+    return (panel.groupBy("symbol").agg(ordered.alias("r"), F.avg("ret").alias("mean"))
+            .select("symbol", F.transform("r", lambda r: r - F.col("mean")).alias("x")))
+
+
+def matrix_of(vectors: pa.Array) -> np.ndarray:
+    """Equally long lists as the rows of a matrix, which may have none."""
+    width = len(vectors[0]) if len(vectors) else 0
+    return vectors.flatten().to_numpy().reshape(len(vectors), width)
+
+
+def gram(vectors: DataFrame, block: int = BLOCK_SYMBOLS) -> DataFrame:
+    """``(symbol_i, symbol_j, g)`` with ``g = sum_t x_ti * x_tj`` over dates.
+
+    A block matrix product: symbols are dealt into blocks, and each pair of blocks is
+    multiplied by one task.  A vector is sent once for every block; no row is made for a
+    pair of symbols before its sum is known.
+    """
+    ship_package(vectors.sparkSession)
+    n_blocks = max(1, -(-vectors.count() // block))
+    own, every = F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)), F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<long>")
+    rows = vectors.select("symbol", "x", F.lit(True).alias("is_row"), own.alias("i"), F.explode(every).alias("j"))
+    columns = vectors.select("symbol", "x", F.lit(False).alias("is_row"), F.explode(every).alias("i"), own.alias("j"))
 
+    def product(part: pa.Table) -> pa.Table:
+        is_row = part["is_row"]
+        rows, columns = part.filter(is_row), part.filter(pc.invert(is_row))
+        g = matrix_of(rows["x"].combine_chunks()) @ matrix_of(columns["x"].combine_chunks()).T
+        i, j = np.indices(g.shape).reshape(2, -1)
+        return pa.table({"symbol_i": rows["symbol"].take(pa.array(i)), "symbol_j": columns["symbol"].take(pa.array(j)),
+                         "g": g.ravel()})
 
-def gram(x: DataFrame) -> DataFrame:
-    """``(symbol_i, symbol_j, g)`` with ``g = sum_t x_ti * x_tj`` over dates."""
-    a = x.select("bar_time", F.col("symbol").alias("symbol_i"), F.col("x").alias("xi"))
-    b = x.select("bar_time", F.col("symbol").alias("symbol_j"), F.col("x").alias("xj"))
-    return (a.join(b, "bar_time", "inner").groupBy("symbol_i", "symbol_j")
-            .agg(F.sum(F.col("xi") * F.col("xj")).alias("g")))
+    return rows.union(columns.select(rows.columns)).groupBy("i", "j").applyInArrow(
+        product, "symbol_i string, symbol_j string, g double")
 
 
 def sample_cov_shrunk_offdiag(panel: DataFrame, factor: float = 0.9) -> DataFrame:
     """Sample covariance (divisor n - 1) with off-diagonal entries scaled."""
     n = panel.select(F.countDistinct("bar_time")).scalar()
-    g = gram(centred(panel))
+    g = gram(return_vectors(panel))
     cov = F.col("g") / (n - F.lit(1))
     return g.select("symbol_i", "symbol_j",
                     F.when(F.col("symbol_i") == F.col("symbol_j"), cov)
                     .otherwise(cov * F.lit(factor)).alias("cov"))
 
 
-def shrinkage_terms(x: DataFrame) -> tuple[int, int, float, float, float]:
-    """``(n, p, trace, frob, fourth)`` of the centred panel ``x``.
+def shrinkage_terms(vectors: DataFrame) -> tuple[int, int, float, float, float]:
+    """``(n, p, trace, frob, fourth)`` of the return vectors.
 
     ``trace = tr(S)`` and ``frob = |S|_F^2`` for ``S = X'X / n``, and
-    ``fourth = sum_t |x_t|^4``.  None needs the symbol pairs: ``trace`` is a
-    sum of squares, ``fourth`` a per-date sum, and ``|X'X|_F = |XX'|_F`` comes
-    from the dates-by-dates Gram matrix, a self-join on symbol whose output
-    is bounded by the lookback (at most ``n^2`` dates pairs, aggregated
-    map-side) however many symbols the panel holds.
+    ``fourth = sum_t |x_t|^4``.  None needs the symbol pairs: as ``|X'X|_F = |XX'|_F``,
+    all follow from the dates-by-dates product ``XX'``.  Every task sums it over its own
+    symbols, so what is shuffled depends on the lookback and not on the universe.
     """
-    totals = x.agg(F.countDistinct("bar_time").alias("n"), F.countDistinct("symbol").alias("p"),
-                   F.sum(F.col("x") * F.col("x")).alias("sq")).first()
-    n, p = int(totals.n), int(totals.p)
-    if n == 0 or p == 0:
-        return n, p, 0.0, 0.0, 0.0
-    fourth = (x.groupBy("bar_time").agg(F.sum(F.col("x") * F.col("x")).alias("q"))
-              .agg(F.sum(F.col("q") * F.col("q"))).first()[0])
-    a = x.select("symbol", F.col("bar_time").alias("t"), F.col("x").alias("xt"))
-    b = x.select("symbol", F.col("bar_time").alias("u"), F.col("x").alias("xu"))
-    dates_gram = (a.join(b, "symbol", "inner").groupBy("t", "u")
-                  .agg(F.sum(F.col("xt") * F.col("xu")).alias("h")))
-    frob = dates_gram.agg(F.sum(F.col("h") * F.col("h"))).first()[0] / (n * n)
-    return n, p, float(totals.sq) / n, float(frob), float(fourth)
+    ship_package(vectors.sparkSession)
+
+    def products(batches):
+        total, symbols = 0.0, 0
+        for batch in batches:
+            x = matrix_of(batch.column(0))
+            total, symbols = total + x.T @ x, symbols + len(x)
+        if symbols:
+            t, u = np.indices(total.shape).reshape(2, -1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(t), pa.array(u), pa.array(total.ravel()), pa.array(np.where((t == 0) & (u == 0), symbols, 0))],
+                ["t", "u", "h", "p"])
+
+    sums = (vectors.select("x").mapInArrow(products, "t long, u long, h double, p long")
+            .groupBy("t", "u").agg(F.sum("h").alias("h"), F.sum("p").alias("p")))
+    same = F.when(F.col("t") == F.col("u"), F.col("h"))
+    n, p, trace, frob, fourth = sums.agg(
+        F.count(same), F.sum("p"), F.sum(same), F.sum(F.col("h") * F.col("h")), F.sum(same * same)).first()
+    return (n, p, trace / n, frob / (n * n), fourth) if n else (0, 0, 0.0, 0.0, 0.0)
 
 
 def ledoit_wolf(panel: DataFrame, restrict_to: DataFrame | None = None) -> DataFrame:
@@ -122,7 +159,7 @@ def ledoit_wolf(panel: DataFrame, restrict_to: DataFrame | None = None) -> DataF
     the pairs of those symbols are produced, so the pair table stays at
     ``k^2`` rows instead of growing with the square of the universe.
     """
-    x = centred(panel)
+    x = materialize(return_vectors(panel))
     n, p, trace, frob, fourth = shrinkage_terms(x)
     m = trace / p if p else 0.0
     d2 = frob / p - m * m if p else 0.0

@@ -124,8 +124,8 @@ def bar_payload_ingest(spark: SparkSession, data_dir: str, retention_days: int =
     parsed, quarantine = bar_ops.parse_payloads(requests)
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     store = BarStore(spark, f"{root}/bars", ["requested_at", "request_id"],
-                     STORE_SCHEMA_BY_REQUEST)
-    store.merge(parsed, retention_days)
+                     STORE_SCHEMA_BY_REQUEST, retention_days)
+    store.merge(parsed)
     return store.current().select(*bar_ops.BAR_KEYS, *bar_ops.BAR_VALUES, "request_id")
 
 

@@ -1,10 +1,10 @@
 """Incremental bar ingest with Structured Streaming.
 
 Landed bar files are read as a stream with a declared schema.  Each
-micro-batch is merged into the versioned bar store (newest delivery per
-``(symbol, bar_time)`` wins, retention applied after the merge) inside
-``foreachBatch``.  The store records which batch of which checkpoint each version
-added, so a batch replayed after a failure changes nothing, a new checkpoint adds to
+micro-batch is merged into the bar store (newest delivery per
+``(symbol, bar_time)`` wins, under retention) inside ``foreachBatch``, which rewrites
+only the months that the batch touches.  The store records which batch of which
+checkpoint it holds, so a batch replayed after a failure changes nothing, a new checkpoint adds to
 what is stored, and a restarted query skips files it has already merged.  The result does not
 depend on how the input is cut into batches: the newest-delivery rule is
 associative, and the retention cutoff only moves forward.
@@ -25,8 +25,8 @@ STORE_SCHEMA = ("symbol string, bar_time timestamp, open double, high double, lo
                 "close double, volume double, received_at timestamp, feed_seq bigint")
 
 
-def bar_store(spark: SparkSession, root: str) -> BarStore:
-    return BarStore(spark, root, ["received_at", "feed_seq"], STORE_SCHEMA)
+def bar_store(spark: SparkSession, root: str, retention_days: int | None = None) -> BarStore:
+    return BarStore(spark, root, ["received_at", "feed_seq"], STORE_SCHEMA, retention_days)
 
 
 def start_bar_stream(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str,
@@ -39,13 +39,13 @@ def start_bar_stream(spark: SparkSession, source_dir: str, store_root: str, chec
     stream = reader.parquet(source_dir)
     cleaned = stream.select(*BAR_KEYS, *[nan_to_null(c).alias(c) for c in BAR_VALUES],
                             "received_at", "feed_seq")
-    store = bar_store(spark, store_root)
+    store = bar_store(spark, store_root, retention_days)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The id that Spark gave the checkpoint when it was made.
         (metadata,) = spark.read.text(f"{checkpoint}/metadata").first()
         query_id = json.loads(metadata)["id"].replace("-", "")
-        store.merge(batch, retention_days, f"{query_id}x{batch_id}")
+        store.merge(batch, f"{query_id}x{batch_id}")
 
     writer = (cleaned.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
@@ -62,4 +62,4 @@ def ingest_available(spark: SparkSession, source_dir: str, store_root: str, chec
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return bar_store(spark, store_root).current()
+    return bar_store(spark, store_root, retention_days).current()

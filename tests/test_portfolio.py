@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from quantpanel.operators import portfolio as port
+from quantpanel.operators import risk
 from quantpanel.operators.solver import mean_variance, ridge_weights
 from quantpanel.plans import portfolio, rebalance
 from tests.oracle import assert_frames_match, check
@@ -44,7 +45,6 @@ def test_ledoit_wolf_matches_numpy_and_is_psd(spark, sf001):
 
 
 def test_restricted_ledoit_wolf_equals_full_matrix_block(spark, sf001):
-    from quantpanel.operators import risk
     panel = portfolio.return_panel(spark, sf001)
     full = risk.ledoit_wolf(panel).toPandas().set_index(["symbol_i", "symbol_j"])["cov"]
     symbols = sorted(panel.select("symbol").distinct().toPandas().symbol)[::3]
@@ -197,3 +197,10 @@ def test_solve_problems_refuses_an_unbounded_selection(spark):
     sectors = spark.createDataFrame([], "symbol string, sector string")
     with pytest.raises(ValueError, match="more than 3 assets"):
         port.solve_problems(accounts, selected, cov_df, weights, sectors, max_assets=3)
+
+
+def test_covariance_does_not_depend_on_the_block_size(spark, sf0001):
+    vectors = risk.return_vectors(portfolio.panel(spark, sf0001)).cache()
+    whole, cut = ({(r.symbol_i, r.symbol_j): r.g for r in risk.gram(vectors, block).collect()} for block in (1000, 3))
+    assert len(whole) == vectors.count() ** 2 and whole.keys() == cut.keys()
+    assert all(abs(whole[k] - cut[k]) < 1e-12 for k in whole)

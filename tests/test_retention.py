@@ -22,7 +22,7 @@ def test_bar_on_the_cutoff_stays_across_a_clock_change(spark, tmp_path, new_york
         FROM VALUES (TIMESTAMP '2024-03-20 05:00:00'), (TIMESTAMP '2024-03-05 05:00:00'),
                     (TIMESTAMP '2024-03-05 04:59:59') AS v(t)""")
     assert bar_retention(feed, 15).count() == 2
-    store = bar_store(spark, str(tmp_path / "store"))
-    store.merge(feed, 15)
+    store = bar_store(spark, str(tmp_path / "store"), 15)
+    store.merge(feed)
     assert store.current().count() == 2
     assert bar_retention(feed.limit(0), 15).count() == 0
