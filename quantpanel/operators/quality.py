@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,24 @@ def trading_day_gate(trading_days: DataFrame) -> DataFrame:
                          message.alias("message"))
 
 
+def replayed_runs(gates: DataFrame, freshness: DataFrame, first_received: Column, run_hour: int = 13) -> DataFrame:
+    """Outcome of the daily job on each calendar date: skipped, failed at a stage, or ready.
+
+    ``next_failed`` is the first failed run on that date or later.  Everything is as long
+    as the calendar, so the ordered window is bounded.
+    """
+    run_time = F.to_timestamp(F.concat(F.col("run_date").cast("string"), F.lit(f" {run_hour:02d}:00:00")))
+    stage = (F.when(~F.col("is_open"), None).when(~F.col("is_valid"), "model_age")
+             .when(F.coalesce(first_received >= F.col("run_time"), F.lit(True)), "market_data"))
+    status = F.when(~F.col("is_open"), "skipped").when(F.col("failed_stage").isNotNull(), "failed").otherwise("ready")
+    onwards = Window.orderBy(F.desc("run_date")).rowsBetween(Window.unboundedPreceding, 0)
+    return (gates.select(F.col("check_date").alias("run_date"), "is_open")
+            .join(freshness.select(F.col("session_date").alias("run_date"), "is_valid").distinct(), "run_date", "left")
+            .withColumn("run_time", run_time).withColumn("failed_stage", stage).withColumn("status", status)
+            .withColumn("next_failed", F.min(F.when(F.col("status") == "failed", F.col("run_date"))).over(onwards))
+            .select("run_date", "run_time", "status", "failed_stage", "next_failed"))
+
+
 def model_freshness(trading_days: DataFrame, model_runs: DataFrame, max_days: int = 6,
                     run_hour: int = 13) -> DataFrame:
     """Per session, the newest model registered by the run time (13:00 UTC) and

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantpanel.operators import performance as perf
+from quantpanel.operators import trades
 from quantpanel.plans.common import last_session, table
 from quantpanel.sources import broker
 
@@ -147,6 +148,11 @@ def metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return perf.account_metrics(history(spark, data_dir))
 
 
+def fifo_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sells matched to earlier buys, with realized profit and holding period."""
+    return trades.fifo_round_trips(table(spark, data_dir, "broker_orders"))
+
+
 def pnl_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starting and current equity, latest daily and cumulative PnL."""
     return metrics(spark, data_dir).select("account_id", "starting_equity", "current_equity",

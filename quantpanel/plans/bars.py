@@ -93,6 +93,28 @@ def bar_snapshot_export(spark: SparkSession, data_dir: str, days: int = 365,
     return read_snapshot(spark, path)
 
 
+def bar_gap_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges missing inside each listed symbol's stored history, to fetch again."""
+    return bar_ops.missing_ranges(table(spark, data_dir, "listings"), clean(spark, data_dir),
+                                  table(spark, data_dir, "trading_days"))
+
+
+BAR_GAP_BACKFILL_PLAN_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+held AS (SELECT DISTINCT symbol, CAST(bar_time AT TIME ZONE 'UTC' AS DATE) AS day FROM clean
+         WHERE symbol IN (SELECT symbol FROM listings)),
+numbered AS (SELECT session_date, row_number() OVER (ORDER BY session_date) AS n
+             FROM (SELECT DISTINCT session_date FROM trading_days)),
+missing AS (
+  SELECT s.symbol, session_date, n - row_number() OVER (PARTITION BY s.symbol ORDER BY n) AS island
+  FROM (SELECT symbol, min(day) AS lo, max(day) AS hi FROM held GROUP BY symbol) s
+  JOIN numbered ON session_date BETWEEN lo AND hi
+  WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.symbol = s.symbol AND h.day = session_date))
+SELECT symbol, min(session_date) AS start_date, max(session_date) AS end_date, count(*) AS n_sessions
+FROM missing GROUP BY symbol, island
+"""
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     schema = ("symbol string, bar_time timestamp, open double, high double, low double, "
               "close double, volume double, month date")

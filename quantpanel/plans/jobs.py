@@ -31,6 +31,7 @@ from quantpanel.plans import modeling
 from quantpanel.plans.common import BENCHMARK, clean, table
 from quantpanel.session import materialize, run_dir
 from quantpanel.sources import bars as bar_ops
+from quantpanel.sources import broker
 
 WEEKLY_RESULT = T.StructType([
     T.StructField("status", T.StringType()), T.StructField("n_rows", T.LongType()),
@@ -112,7 +113,8 @@ def run_daily_rebalance(spark: SparkSession, data_dir: str, model_path: str | No
     Gates on the calendar and the newest registered model's age, merges new
     API bars into the snapshot, scores the latest features, builds every
     account's target portfolio, derives and checks orders, and writes the
-    report.  Without ``model_path`` a model of ``spec`` is fitted once the gates
+    report.  A closed day is skipped and touches no order; a stale model fails the run.
+    Without ``model_path`` a model of ``spec`` is fitted once the gates
     have passed.  Bars after the run date are not used; the account exports are
     taken as they are.  Accounts whose run cannot proceed get their open orders
     listed for cancellation.  When a stage fails, the error and the open orders
@@ -122,33 +124,49 @@ def run_daily_rebalance(spark: SparkSession, data_dir: str, model_path: str | No
     target = out_dir or run_dir(spark, "daily_rebalance")
     days = table(spark, data_dir, "trading_days")
     as_of = run_date or days.select(F.max("session_date")).first()[0]
-    day = quality.trading_day_gate(days).filter(F.col("check_date") == F.lit(as_of)).first()
-    fresh = (quality.model_freshness(days, table(spark, data_dir, "model_runs"), max_model_age_days)
-             .filter(F.col("session_date") == F.lit(as_of)).first())
-    counts = {"gate_open": int(bool(day and day.is_open)), "model_valid": int(bool(fresh and fresh.is_valid))}
-    gates_ok = all(counts.values())
-
     bal = acct_plans.balances(spark, data_dir)
     orders = table(spark, data_dir, "broker_orders")
-    failing = (reb.failing_accounts(table(spark, data_dir, "account_snapshots")) if gates_ok
-               else bal.select("account_id"))
-    reb.cancel_list(failing, orders).write.mode("overwrite").parquet(f"{target}/cancellations")
-    cancel = spark.read.parquet(f"{target}/cancellations")
+    stage = "gates"
+
+    def record_failure(error: str, message: str) -> None:
+        """Leave what went wrong, and the open orders of all accounts to cancel."""
+        spark.createDataFrame([(as_of, stage, error, message)], "run_date date, stage string, error string, message string") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{target}/failure/error")
+        reb.cancel_list(bal.select("account_id"), orders).withColumn("run_date", F.lit(as_of).cast("date")) \
+            .write.mode("overwrite").parquet(f"{target}/failure/cancellations")
+
     try:
+        day = quality.trading_day_gate(days).filter(F.col("check_date") == F.lit(as_of)).first()
+        fresh = (quality.model_freshness(days, table(spark, data_dir, "model_runs"), max_model_age_days)
+                 .filter(F.col("session_date") == F.lit(as_of)).first())
+        counts = {"gate_open": int(bool(day and day.is_open)), "model_valid": int(bool(fresh and fresh.is_valid))}
+        gates_ok = all(counts.values())
+        if counts["gate_open"] and not gates_ok:
+            stage = "model_age"
+            record_failure("StaleModel", f"no model of the last {max_model_age_days} days is registered")
+        stage = "cancellations"
+        # On a closed day nothing is run, so nothing is cancelled either.
+        failing = (reb.failing_accounts(table(spark, data_dir, "account_snapshots")) if gates_ok
+                   else bal.select("account_id").where(F.lit(bool(counts["gate_open"]))))
+        reb.cancel_list(failing, orders).write.mode("overwrite").parquet(f"{target}/cancellations")
+        cancel = spark.read.parquet(f"{target}/cancellations")
         if gates_ok:
+            stage = "model"
             if model_path is None:
                 model_path = f"{target}/model"
                 model = models.fit_final(modeling.training_rows(spark, data_dir, until=as_of), spec)
                 models.save_bundle(models.bundle(model, spec, {}), model_path)
+            stage = "rebalance"
             summary, made = rebalance_accounts(spark, data_dir, model_path, target, as_of, bal, max_assets, tolerance)
             counts.update(made)
         else:
             model_path = None
-            summary = bal.select("account_id", F.lit("halted").alias("status"),
+            summary = bal.select("account_id", F.lit("halted" if counts["gate_open"] else "skipped").alias("status"),
                                  *[F.lit(0).cast("bigint").alias(c) for c in
                                    ("n_deltas", "n_ready", "n_skipped", "n_errors")],
                                  F.lit(None).cast("boolean").alias("reconcile_valid"),
                                  F.lit(None).cast("double").alias("max_deviation"))
+        stage = "report"
         report = acct_plans.daily_account_report(spark, data_dir)
         report.write.mode("overwrite").parquet(f"{target}/daily_report")
         n_cancel = cancel.groupBy("account_id").agg(F.count("*").cast("bigint").alias("n_to_cancel"))
@@ -160,15 +178,41 @@ def run_daily_rebalance(spark: SparkSession, data_dir: str, model_path: str | No
                .withColumn("stage_counts", F.lit(json.dumps(counts))))
         out.write.mode("overwrite").parquet(f"{target}/run_summary")
     except Exception as error:
-        record = [(as_of, type(error).__name__, str(error))]
-        spark.createDataFrame(record, "run_date date, error string, message string") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{target}/failure/error")
-        reb.cancel_list(bal.select("account_id"), orders) \
-            .write.mode("overwrite").parquet(f"{target}/failure/cancellations")
+        record_failure(type(error).__name__, str(error))
         raise
     return spark.read.parquet(f"{target}/run_summary")
 
 
+def daily_run_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_hour: int = 13) -> DataFrame:
+    """Replay the daily job's gates for every calendar date, and what failed runs cancel.
+
+    An open order is cancelled by the first failed run after it was submitted: its day
+    leads to that run through the calendar.  Writes the error record and the cancel list
+    of the failed runs, and returns one row per date.
+    """
+    target = out_dir or run_dir(spark, "daily_run_replay")
+    days = table(spark, data_dir, "trading_days")
+    runs = materialize(quality.replayed_runs(
+        quality.trading_day_gate(days), quality.model_freshness(days, table(spark, data_dir, "model_runs")),
+        table(spark, data_dir, "bar_feed").select(F.min("received_at")).scalar(), run_hour))
+    failed = runs.where("status = 'failed'")
+    message = F.when(F.col("failed_stage") == "model_age", "the newest model is too old").otherwise("no bars had arrived")
+    failed.select("run_date", F.col("failed_stage").alias("stage"), message.alias("message")) \
+        .write.mode("overwrite").parquet(f"{target}/failures")
+    submitted = F.to_date("submitted_at")
+    after_run = F.col("submitted_at") > F.to_timestamp(F.concat(submitted.cast("string"), F.lit(f" {run_hour:02d}:00:00")))
+    first_day = runs.agg(F.min("run_date")).first()[0]
+    next_run = F.greatest(F.when(after_run, F.date_add(submitted, 1)).otherwise(submitted), F.lit(first_day).cast("date"))
+    (broker.unique_orders(table(spark, data_dir, "broker_orders")).where(F.col("status").isin(broker.OPEN_STATUSES))
+     .select("account_id", "order_id", next_run.alias("run_date"))
+     .join(runs.select("run_date", "next_failed"), "run_date").where("next_failed IS NOT NULL")
+     .select(F.col("next_failed").alias("run_date"), "account_id", "order_id")
+     .write.mode("overwrite").parquet(f"{target}/cancellations"))
+    cancelled = spark.read.parquet(f"{target}/cancellations").groupBy("run_date").agg(F.count("*").alias("n_cancelled"))
+    return runs.join(cancelled, "run_date", "left").select(
+        "run_date", "status", "failed_stage", F.coalesce("n_cancelled", F.lit(0)).cast("long").alias("n_cancelled"))
+
+
 def rebalance_accounts(spark: SparkSession, data_dir: str, model_path: str, target: str, as_of: date,
                        bal: DataFrame, max_assets: int, tolerance: float) -> tuple[DataFrame, dict[str, int]]:
     """Score, build portfolios, and write targets, orders and their check under

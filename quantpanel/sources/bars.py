@@ -11,7 +11,7 @@ shuffle, so no single task ever receives all copies of a key.
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,6 +133,39 @@ def sync_plan(listings: DataFrame, feed: DataFrame, as_of: Column,
     return plan.filter(F.col("start_date") <= F.col("end_date"))
 
 
+def missing_ranges(listings: DataFrame, bars: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """Ranges of sessions that listed symbols lack between their first and last bar.
+
+    Sessions are numbered, so a range is a step of more than one between a symbol's
+    neighbouring bars; the missing sessions themselves are only named, never listed.  Bars
+    on other days than sessions split no range, but can be a symbol's first or last one.
+    """
+    sessions = trading_days.select("session_date").distinct()
+    # The calendar's span bounds both tables.
+    numbered = sessions.withColumn("n", F.row_number().over(Window.orderBy("session_date")).cast("long"))
+    span = sessions.agg(F.min("session_date").alias("lo"), F.max("session_date").alias("hi"))
+    days = (span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+            .join(numbered.withColumnRenamed("session_date", "day"), "day", "left")
+            .withColumn("upto", F.max("n").over(Window.orderBy("day"))))
+    held = (bars.select("symbol", F.to_date("bar_time").alias("day")).distinct()
+            .join(listings.select("symbol").distinct(), "symbol", "left_semi")
+            .join(days, "day", "left").crossJoin(F.broadcast(span.join(sessions.agg(F.count("*").alias("all")))))
+            .withColumn("upto", F.when(F.col("day") < F.col("lo"), 0).when(F.col("day") > F.col("hi"), F.col("all"))
+                        .otherwise(F.col("upto"))))
+    first, last = (F.col("day") == edge("day").over(Window.partitionBy("symbol")) for edge in (F.min, F.max))
+    steps = (held.withColumns({"first": first, "last": last})
+             .where("n IS NOT NULL OR first OR last")
+             .select("symbol", F.inline(F.when(F.col("n").isNotNull(), F.array(F.struct(F.col("n").alias("at")))).otherwise(
+                 F.array_compact(F.array(F.when(F.col("first"), F.struct(F.col("upto").alias("at"))),
+                                         F.when(F.col("last"), F.struct((F.col("upto") + 1).alias("at")))))))))
+    gaps = (steps.withColumn("next", F.lead("at").over(Window.partitionBy("symbol").orderBy("at")))
+            .where("next - at > 1")
+            .select("symbol", (F.col("at") + 1).alias("start"), (F.col("next") - 1).alias("end")))
+    ends = [numbered.select(F.col("n").alias(c), F.col("session_date").alias(f"{c}_date")) for c in ("start", "end")]
+    return gaps.join(ends[0], "start").join(ends[1], "end").select(
+        "symbol", "start_date", "end_date", (F.col("end") - F.col("start") + 1).cast("long").alias("n_sessions"))
+
+
 def with_month(bars: DataFrame) -> DataFrame:
     """Adds ``month``: the first day of the bar's UTC month."""
     return bars.withColumn("month", F.trunc(F.to_date("bar_time"), "month"))

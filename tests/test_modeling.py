@@ -80,7 +80,7 @@ def test_daily_run_and_its_failure_path(spark, folder, tmp_path, monkeypatch):
     assert spark.read.parquet(str(tmp_path / "day/reconciliation")).count() > 0
     last = out.first().run_date
     closed = jobs.run_daily_rebalance(spark, folder, out_dir=str(tmp_path / "shut"), run_date=date(2023, 1, 1))
-    assert {(r.status, r.run_date, r.model_uri) for r in closed.collect()} == {("halted", date(2023, 1, 1), None)}
+    assert {(r.status, r.run_date, r.model_uri) for r in closed.collect()} == {("skipped", date(2023, 1, 1), None)}
 
     def broken(*_):
         raise RuntimeError("no bars today")
