@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quantpanel.llm.store import read
 from quantpanel.llm.text import blocks
-from quantpanel.llm.token_ids import TEXT_BYTES, tokenizer_path, worker_encoder
+from quantpanel.llm.token_ids import TEXT_BYTES, TokenEncoder, tokenizer_path, worker_encoder
 from quantpanel.session import ship_package
 
 POOL = 1024  # examples that wait in a task at a time
@@ -125,10 +125,12 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int = END_ID,
-                   special_as_text: bool = False) -> DataFrame:
+                   special_as_text: bool = False, keep_encoder: bool = True) -> DataFrame:
     """Pack all texts, every token bearing loss; one row per piece.
 
     With ``special_as_text``, the name of a special token inside a text is ordinary text.
+    Workers keep their encoder for later tasks; without ``keep_encoder`` each task makes
+    its own and frees it, which leaves the memory to a job's other stages.
     """
     ship_package(docs.sparkSession)
 
@@ -142,7 +144,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
             ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "loss_tokens", "sequence_id", "offset"])
 
     def pack(batches):
-        encoder, packer, task = worker_encoder(tokenizer, special_as_text), Packer(limits), TaskContext.get().partitionId()
+        encoder = (worker_encoder if keep_encoder else TokenEncoder)(tokenizer, special_as_text)
+        packer, task = Packer(limits), TaskContext.get().partitionId()
         for batch in batches:
             for block in blocks(batch.column(0), TEXT_BYTES):
                 ids, lengths = encoder.encode(block, end_id)
