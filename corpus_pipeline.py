@@ -40,7 +40,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place all remaining tokens in training sequences."""
-    return pack_documents(docs, tokenizer_path())
+    return pack_documents(docs, tokenizer_path(), keep_encoder=False)
 
 
 STAGES = [
