@@ -20,18 +20,21 @@ ANNUAL = 252
 SQRT_ANNUAL = math.sqrt(ANNUAL)
 
 
-def by_account() -> Window:
-    return Window.partitionBy("account_id").orderBy("ts")
+ACCOUNT = ("account_id",)
 
 
-def equity_points(history: DataFrame) -> DataFrame:
-    return history.filter(F.col("equity").isNotNull()).select("account_id", "ts", "equity")
+def by_account(keys: tuple[str, ...] = ACCOUNT) -> Window:
+    return Window.partitionBy(*keys).orderBy("ts")
 
 
-def with_returns(points: DataFrame) -> DataFrame:
+def equity_points(history: DataFrame, keys: tuple[str, ...] = ACCOUNT) -> DataFrame:
+    return history.filter(F.col("equity").isNotNull()).select(*keys, "ts", "equity")
+
+
+def with_returns(points: DataFrame, keys: tuple[str, ...] = ACCOUNT) -> DataFrame:
     """Adds ``prev`` equity and the return ``r`` (NULL on the first point or
     when the previous equity is 0)."""
-    prev = F.lag("equity").over(by_account())
+    prev = F.lag("equity").over(by_account(keys))
     return points.withColumn("prev", prev).withColumn(
         "r", F.when(F.col("prev") != 0, F.col("equity") / F.col("prev") - F.lit(1.0)))
 
@@ -40,15 +43,19 @@ def _zero_if_null(c):
     return F.coalesce(c, F.lit(0.0))
 
 
-def account_metrics(history: DataFrame, rf: float = 0.0, trailing: int = 30) -> DataFrame:
-    """Every PnL and risk figure per account with at least one equity point."""
-    pts = with_returns(equity_points(history))
-    last_ts = F.max("ts").over(Window.partitionBy("account_id"))
+def account_metrics(history: DataFrame, rf: float = 0.0, trailing: int = 30,
+                    keys: tuple[str, ...] = ACCOUNT) -> DataFrame:
+    """Every PnL and risk figure per account with at least one equity point.
+
+    With more ``keys``, each of their combinations is a series of its own.
+    """
+    pts = with_returns(equity_points(history, keys), keys)
+    last_ts = F.max("ts").over(Window.partitionBy(*keys))
     # Rank returns from the newest; points without a return sort last.
-    from_end = F.row_number().over(Window.partitionBy("account_id")
+    from_end = F.row_number().over(Window.partitionBy(*keys)
                                    .orderBy(F.col("r").isNull(), F.col("ts").desc()))
-    q05 = F.percentile("r", F.lit(0.05)).over(Window.partitionBy("account_id"))
-    peak = F.max("equity").over(by_account().rowsBetween(Window.unboundedPreceding, 0))
+    q05 = F.percentile("r", F.lit(0.05)).over(Window.partitionBy(*keys))
+    peak = F.max("equity").over(by_account(keys).rowsBetween(Window.unboundedPreceding, 0))
     pts = (pts.withColumn("_year", F.to_timestamp(F.trunc(F.to_date(last_ts), "year")))
            .withColumn("_from_end", from_end)
            .withColumn("_q", q05)
@@ -66,7 +73,7 @@ def account_metrics(history: DataFrame, rf: float = 0.0, trailing: int = 30) ->
                       (F.col("equity") - F.col("_peak")) / F.col("_peak") * F.lit(100.0))
     days = F.timestamp_diff("DAY", F.min("ts"), F.max("ts"))
     years = F.when(days > 0, days / F.lit(365.25)).otherwise(F.lit(1.0))
-    agg = pts.groupBy("account_id").agg(
+    agg = pts.groupBy(*keys).agg(
         n.cast("bigint").alias("n_points"), n_ret.alias("_n_ret"),
         first.alias("starting_equity"), last.alias("current_equity"),
         F.max_by(F.col("equity") - F.col("prev"), "ts").alias("_last_move"),
@@ -84,7 +91,7 @@ def account_metrics(history: DataFrame, rf: float = 0.0, trailing: int = 30) ->
     numer = F.lit(float(ANNUAL)) * F.col("_mean") - F.lit(rf)
     has_ret = F.col("_n_ret") > 0
     return agg.select(
-        "account_id", "starting_equity", "current_equity",
+        *keys, "starting_equity", "current_equity",
         F.when(two, F.col("_last_move")).otherwise(F.lit(0.0)).alias("daily_pnl"),
         F.when(two, last_c - first_c).otherwise(F.lit(0.0)).alias("cumulative_pnl"),
         "n_points",
@@ -109,6 +116,42 @@ def account_metrics(history: DataFrame, rf: float = 0.0, trailing: int = 30) ->
         .alias("turnover"))
 
 
+def report_history(live: DataFrame, cache: DataFrame, sessions: DataFrame, orders: DataFrame,
+                   lookback_days: int, order_limit: int = 50) -> DataFrame:
+    """Equity, risk and order figures of every account as of every past session.
+
+    A session's series holds the points of the ``lookback_days`` before it: the live
+    ones, or the cached ones if there are no live ones in that range.  So each point is
+    copied to the sessions that can see it, about 21 for 30 days.  The copies stay on
+    the account's partition.  Sessions without an equity value give no row.
+    """
+    keys = ("account_id", "report_date")
+    points = (live.select("account_id", "ts", "equity", F.lit(True).alias("is_live"))
+              .unionByName(cache.select("account_id", "ts", "equity", "cash", "buying_power").distinct()
+                           .select("account_id", "ts", "equity", F.lit(False).alias("is_live")))
+              .repartition("account_id"))
+    day = F.to_date("ts")
+    seen = (points.withColumn("report_date", F.explode(F.sequence(day, F.date_add(day, lookback_days))))
+            .join(sessions.select(F.col("session_date").alias("report_date")), "report_date")
+            .withColumn("any_live", F.max("is_live").over(Window.partitionBy(*keys))).where("is_live = any_live"))
+    figures = account_metrics(seen, keys=keys)
+    status = seen.groupBy(*keys).agg(F.when(F.max("any_live"), "api_success").otherwise("cache_used").alias("source_status"))
+
+    # After each order, the newest orders up to it; the day's last state holds until the next order.
+    newest = Window.partitionBy("account_id").orderBy("submitted_at", "order_id").rowsBetween(1 - order_limit, 0)
+    states = (orders.withColumn("state", F.struct(F.count("*").over(newest).alias("n_orders"),
+                                                  F.avg((F.col("status") == "filled").cast("double")).over(newest).alias("fill_rate")))
+              .groupBy("account_id", F.to_date("submitted_at").alias("report_date"))
+              .agg(F.max_by("state", F.struct("submitted_at", "order_id")).alias("state")))
+    reports = figures.join(status, [*keys]).withColumn("figures", F.struct("*")).select(*keys, "figures")
+    so_far = Window.partitionBy("account_id").orderBy("report_date", F.col("figures").isNotNull()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    dated = (reports.unionByName(states, allowMissingColumns=True)
+             .withColumn("state", F.last("state", ignorenulls=True).over(so_far)).where("figures IS NOT NULL"))
+    return dated.select("figures.*", F.coalesce("state.n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
+                        F.coalesce("state.fill_rate", F.lit(0.0)).alias("fill_rate"))
+
+
 def drawdown_curve(history: DataFrame) -> DataFrame:
     """Equity with its running peak and percent drawdown from that peak."""
     pts = equity_points(history)

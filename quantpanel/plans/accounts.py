@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantpanel.operators import performance as perf
-from quantpanel.operators import trades
-from quantpanel.plans.common import last_session, table
+from quantpanel.operators import trades, valuation
+from quantpanel.plans.common import CLEAN_BARS_CTE, clean, last_session, table
 from quantpanel.sources import broker
 
 REPORT_LOOKBACK_DAYS = 30
@@ -379,13 +379,16 @@ FROM bal b LEFT JOIN m USING (account_id) LEFT JOIN o USING (account_id)
 """
 
 
+RISK_FIGURES = ["daily_pnl", "cumulative_pnl", "ytd_return", "cagr", "max_drawdown", "volatility",
+                "sharpe_ratio", "sortino_ratio", "var_95", "cvar_95", "turnover"]
+
+
 def report_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """PnL and risk figures of the daily report over the 30-day fallback history."""
     fb = fallback(spark, data_dir)
     status = fb.groupBy("account_id").agg(F.first("source_status").alias("source_status"))
     m = perf.account_metrics(fb)
-    cols = ["daily_pnl", "cumulative_pnl", "ytd_return", "cagr", "max_drawdown", "volatility",
-            "sharpe_ratio", "sortino_ratio", "var_95", "cvar_95", "turnover"]
+    cols = RISK_FIGURES
     failed = F.col("source_status") == "api_failed"
     return status.join(m, "account_id", "left").select(
         "account_id", "source_status",
@@ -436,6 +439,40 @@ FROM accts LEFT JOIN a USING (account_id)
 """
 
 
+def account_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report's equity, risk and order figures for every account and past
+    session, so that a report can be drawn for any date."""
+    accts = table(spark, data_dir, "account_snapshots").select("account_id").distinct()
+    own = lambda df: df.join(accts, "account_id", "left_semi")
+    rows = perf.report_history(own(history(spark, data_dir)), own(table(spark, data_dir, "equity_cache")),
+                               table(spark, data_dir, "trading_days"),
+                               broker.unique_orders(table(spark, data_dir, "broker_orders")), REPORT_LOOKBACK_DAYS)
+    return rows.select("account_id", "report_date", "source_status", F.col("current_equity").alias("equity"),
+                       *[F.coalesce(c, F.lit(0.0)).alias(c) for c in RISK_FIGURES], "n_orders", "fill_rate")
+
+
+def intraday_equity_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's latest daily PnL, split by the symbols it holds and an unexplained rest."""
+    return valuation.equity_attribution(history(spark, data_dir), book(spark, data_dir), clean(spark, data_dir))
+
+
+INTRADAY_EQUITY_ATTRIBUTION_SQL = f"""
+WITH {HISTORY_CTE.strip()}, {BOOK_CTE.strip()}, {CLEAN_BARS_CTE.strip()},
+mv AS (SELECT account_id, min(ts) AS t0, max(ts) AS t1, arg_max(equity, ts) - arg_min(equity, ts) AS daily_pnl
+       FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ts DESC) AS age FROM hist WHERE equity IS NOT NULL)
+       WHERE age <= 2 GROUP BY account_id HAVING count(*) = 2),
+q AS (SELECT account_id, symbol, sum(qty) AS qty, t0, t1, daily_pnl FROM book JOIN mv USING (account_id) GROUP BY ALL),
+f AS (SELECT q.*, clean.close AS close_from FROM q ASOF LEFT JOIN clean ON q.symbol = clean.symbol AND q.t0 >= clean.bar_time),
+t AS (SELECT f.*, clean.close AS close_to FROM f ASOF LEFT JOIN clean ON f.symbol = clean.symbol AND f.t1 >= clean.bar_time),
+p AS (SELECT account_id, symbol, qty, close_from, close_to, qty * (close_to - close_from) AS contribution, daily_pnl FROM t)
+SELECT * FROM p
+UNION ALL
+SELECT account_id, NULL, NULL, NULL, NULL,
+  daily_pnl - coalesce((SELECT sum(contribution) FROM p WHERE p.account_id = mv.account_id), 0), daily_pnl
+FROM mv
+"""
+
+
 def daily_account_report(spark: SparkSession, data_dir: str, top_n: int = 10,
                          order_limit: int = 50) -> DataFrame:
     """One nested report record per account: balances, 30-day PnL and risk,
