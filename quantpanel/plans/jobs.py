@@ -104,13 +104,46 @@ def run_weekly_training(spark: SparkSession, data_dir: str, model_type: str = "g
     return WeeklyRun(result, report, target, model_path)
 
 
+def train_and_register(spark: SparkSession, data_dir: str, registry: DataFrame | None = None,
+                       out_dir: str | None = None, dry_run: bool = False,
+                       spec: models.TreeEnsemble = models.ENSEMBLES["gbt"]) -> DataFrame:
+    """Run the weekly training and return the model registry with its model added.
+
+    ``registry`` is what an earlier run returned, by default the folder's ``model_runs``.
+    The run is dated by the newest bar.  A model that passes the weak gate gets the next
+    ``model_id``, and the new registry is written under ``out_dir``; a dry run, a run
+    without training rows and a rejected model leave the registry as it is.
+    """
+    target = out_dir or run_dir(spark, "weekly_training")
+    registry = registry if registry is not None else table(spark, data_dir, "model_runs")
+    run = run_weekly_training(spark, data_dir, out_dir=target, dry_run=dry_run, allow_weak=True, spec=spec)
+    if run.model_path is None or not run.result.first().accepted:
+        return registry
+    next_id = (registry.agg(F.max("model_id")).first()[0] or 0) + 1
+    run_time = table(spark, data_dir, "bar_feed").agg(F.unix_micros(F.max("bar_time"))).first()[0]
+    metrics = F.struct("ic_mean", "ic_std", "r2_mean", "mse_mean", "n_folds")
+    row = run.result.select(
+        F.lit(next_id).cast("long").alias("model_id"), F.timestamp_micros(F.lit(run_time)).alias("created_at"), "model_type",
+        F.array(*map(F.lit, feat.FEATURES)).alias("feature_columns"), metrics.alias("metrics"),
+        F.lit(run.model_path).alias("artifact_uri"))
+    registry.unionByName(row).write.parquet(f"{target}/registry")
+    return spark.read.parquet(f"{target}/registry")
+
+
+def weekly_model_training_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model registry after a weekly training run, for the daily gate to read."""
+    return train_and_register(spark, data_dir)
+
+
 def run_daily_rebalance(spark: SparkSession, data_dir: str, model_path: str | None = None,
                         out_dir: str | None = None, run_date: date | None = None,
                         max_model_age_days: int = 6, max_assets: int = 50, tolerance: float = 0.05,
-                        spec: models.TreeEnsemble = models.ENSEMBLES["gbt"]) -> DataFrame:
+                        spec: models.TreeEnsemble = models.ENSEMBLES["gbt"],
+                        registry: DataFrame | None = None) -> DataFrame:
     """The daily job for ``run_date``, by default the last session of the calendar.
 
-    Gates on the calendar and the newest registered model's age, merges new
+    Gates on the calendar and the age of the newest model in ``registry`` (by
+    default the folder's ``model_runs``), merges new
     API bars into the snapshot, scores the latest features, builds every
     account's target portfolio, derives and checks orders, and writes the
     report.  A closed day is skipped and touches no order; a stale model fails the run.
@@ -137,7 +170,8 @@ def run_daily_rebalance(spark: SparkSession, data_dir: str, model_path: str | No
 
     try:
         day = quality.trading_day_gate(days).filter(F.col("check_date") == F.lit(as_of)).first()
-        fresh = (quality.model_freshness(days, table(spark, data_dir, "model_runs"), max_model_age_days)
+        registered = registry if registry is not None else table(spark, data_dir, "model_runs")
+        fresh = (quality.model_freshness(days, registered, max_model_age_days)
                  .filter(F.col("session_date") == F.lit(as_of)).first())
         counts = {"gate_open": int(bool(day and day.is_open)), "model_valid": int(bool(fresh and fresh.is_valid))}
         gates_ok = all(counts.values())

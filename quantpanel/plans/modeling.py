@@ -194,6 +194,14 @@ def model_artifact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("same_score", F.col("score_fitted") == F.col("score_reloaded")))
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str,
+                          spec: models.TreeEnsemble = models.ENSEMBLES["gbt"]) -> DataFrame:
+    """The return model over all history: refitted yearly on the past only, its
+    best-scored assets held, their excess returns chained."""
+    scores = materialize(models.walk_forward_scores(training_rows(spark, data_dir), spec))
+    return val.held_returns(scores, BENCHMARK)
+
+
 def weekly_model_training(spark: SparkSession, data_dir: str, model_type: str = "gbt",
                           out_dir: str | None = None, dry_run: bool = False,
                           allow_weak: bool = False) -> DataFrame:
