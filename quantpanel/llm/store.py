@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quantpanel.session import run_dir, ship_package
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder; also readies the package's task functions."""
@@ -36,8 +38,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 
     Later steps read the files instead of repeating the work, and a lost
-    executor costs no more than the tasks it was running.
+    executor costs no more than the tasks it was running.  Nothing needs the
+    shuffle files behind a written table, so Spark removes them at once and not
+    when it next collects garbage.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = run_dir(spark, name), spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
