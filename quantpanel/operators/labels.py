@@ -7,7 +7,7 @@ cross-section holds at most one row per symbol, bounded by the universe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantpanel.functions import finite_or_null
@@ -18,13 +18,16 @@ def forward_return_name(horizon: int) -> str:
     return f"label_forward_return_h{horizon}"
 
 
+def forward_return_col(horizon: int) -> Column:
+    """``close[t+h] / close[t] - 1``, NULL without ``h`` later rows or if not finite."""
+    return finite_or_null(F.try_divide(F.lead("close", horizon).over(by_symbol()),
+                                       F.col("close")) - F.lit(1.0))
+
+
 def forward_return(bars: DataFrame, horizon: int = 5) -> DataFrame:
-    """``close[t+h] / close[t] - 1``; rows without ``h`` later rows or with a
-    non-finite value are dropped."""
+    """The defined forward returns of one horizon."""
     name = forward_return_name(horizon)
-    ret = finite_or_null(F.try_divide(F.lead("close", horizon).over(by_symbol()),
-                                      F.col("close")) - F.lit(1.0))
-    return bars.select(*KEYS, ret.alias(name)).filter(F.col(name).isNotNull())
+    return bars.select(*KEYS, forward_return_col(horizon).alias(name)).filter(F.col(name).isNotNull())
 
 
 def excess_return(forward: DataFrame, benchmark: str = "IDX", horizon: int = 5) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Realized trades: each account's sells matched to its earlier buys."""
+"""Realized trades: sells matched to earlier buys, and what trading cost."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantpanel.operators.valuation import closes_at
 from quantpanel.sources.broker import typed_orders
 
 LEAST_SHARES = 1e-6
@@ -50,3 +51,22 @@ def fifo_round_trips(orders: DataFrame) -> DataFrame:
         *keys, F.col("buy.order_id").alias("buy_order_id"), F.col("sell.order_id").alias("sell_order_id"),
         F.col("shares").alias("qty"), (F.col("shares") * (F.col("sell.price") - F.col("buy.price"))).alias("realized_pnl"),
         days.alias("holding_days"))
+
+
+def execution_costs(orders: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per account and month, what fills cost against the last close before the order's date.
+
+    A positive cost is worse than the price decided on, for buys and sells alike.  Orders
+    of a symbol without an earlier close are only counted.
+    """
+    filled = typed_orders(orders).where((F.col("status") == "filled") & F.col("side").isin("buy", "sell")
+                                        & (F.col("qty") > 0) & (F.col("filled_avg_price") > 0))
+    day = F.to_date("submitted_at")
+    filled = filled.withColumns({"month": F.trunc(day, "month"),
+                                 "at": F.timestamp_micros(F.unix_date(day).cast("long") * 86_400_000_000 - 1)})
+    decided = closes_at(bars.where("close > 0"), filled.select("symbol", "at"))
+    worse = F.when(F.col("side") == "buy", 1.0).otherwise(-1.0) * (F.col("filled_avg_price") - F.col("close"))
+    return (filled.join(decided, ["symbol", "at"], "left").groupBy("account_id", "month")
+            .agg(F.count("*").alias("n_orders"), F.count_if(F.isnull("close")).alias("n_unpriced"),
+                 F.sum(F.col("qty") * F.col("close")).alias("decision_value"), F.sum(F.col("qty") * worse).alias("cost"))
+            .withColumn("cost_bps", 10_000 * F.col("cost") / F.col("decision_value")))

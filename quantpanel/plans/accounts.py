@@ -473,6 +473,51 @@ FROM mv
 """
 
 
+def historical_simulation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value at risk of what each account holds now, from every past move of its symbols."""
+    return valuation.simulated_losses(book(spark, data_dir), clean(spark, data_dir))
+
+
+HISTORICAL_SIMULATION_RISK_SQL = f"""
+WITH {BOOK_CTE.strip()}, {CLEAN_BARS_CTE.strip()},
+px AS (SELECT symbol, bar_time, close, close / lag(close) OVER (PARTITION BY symbol ORDER BY bar_time) - 1 AS move
+       FROM clean WHERE close > 0),
+pos AS (SELECT account_id, symbol, sum(qty) * any_value(last) AS value
+        FROM book LEFT JOIN (SELECT symbol, arg_max(close, bar_time) AS last FROM px GROUP BY symbol) USING (symbol)
+        GROUP BY account_id, symbol),
+acc AS (SELECT account_id, count(value) AS n_priced, count(*) - count(value) AS n_unpriced, sum(value) AS net_value
+        FROM pos GROUP BY ALL HAVING count(value) > 0),
+times AS (SELECT DISTINCT bar_time FROM px WHERE bar_time > (SELECT min(bar_time) FROM px)),
+pnl AS (SELECT account_id, bar_time, sum(value * coalesce(move, 0)) AS pnl
+        FROM pos CROSS JOIN times LEFT JOIN px USING (symbol, bar_time) WHERE value IS NOT NULL GROUP BY ALL),
+q AS (SELECT account_id, quantile_cont(pnl, 0.05) AS var_95, min(pnl) AS worst_pnl FROM pnl GROUP BY ALL)
+SELECT acc.*, var_95, (SELECT avg(pnl) FROM pnl WHERE pnl.account_id = acc.account_id AND pnl <= var_95) AS cvar_95, worst_pnl
+FROM acc LEFT JOIN q USING (account_id)
+"""
+
+
+def execution_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading cost each account per month, against the closes its orders were decided on."""
+    return trades.execution_costs(table(spark, data_dir, "broker_orders"), clean(spark, data_dir))
+
+
+EXECUTION_COST_REPORT_SQL = f"""
+WITH {CLEAN_BARS_CTE.strip()},
+o AS (SELECT DISTINCT ON (order_id) account_id, symbol, side, {_num('qty')} AS qty, {_num('filled_avg_price')} AS price,
+        CAST(submitted_at AS DATE) AS day
+      FROM broker_orders WHERE status = 'filled' AND side IN ('buy', 'sell')),
+d AS (SELECT o.*, c.close FROM o ASOF LEFT JOIN
+        (SELECT symbol, close, CAST(bar_time AS DATE) AS bar_day FROM clean WHERE close > 0
+         QUALIFY row_number() OVER (PARTITION BY symbol, bar_day ORDER BY bar_time DESC) = 1) c
+        ON o.symbol = c.symbol AND o.day > c.bar_day
+      WHERE qty > 0 AND price > 0)
+SELECT account_id, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS n_orders, count(*) - count(close) AS n_unpriced,
+  sum(qty * close) AS decision_value,
+  sum(CASE side WHEN 'buy' THEN qty * (price - close) ELSE qty * (close - price) END) AS cost, 10000 * cost / decision_value AS cost_bps
+FROM d GROUP BY ALL
+"""
+
+
 def daily_account_report(spark: SparkSession, data_dir: str, top_n: int = 10,
                          order_limit: int = 50) -> DataFrame:
     """One nested report record per account: balances, 30-day PnL and risk,

@@ -92,6 +92,15 @@ def signal_cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         counts.select("n_symbols").scalar().alias("n_symbols"))
 
 
+def feature_signal_report(spark: SparkSession, data_dir: str, horizons: tuple[int, ...] = (1, 5, 10, 20, 60)) -> DataFrame:
+    """How well each feature ranks later returns, to choose features and a horizon to train on."""
+    bars = clean(spark, data_dir)
+    names = {h: lab.forward_return_name(h) for h in horizons}
+    returns = bars.select(*feat.KEYS, *[lab.forward_return_col(h).alias(name) for h, name in names.items()])
+    features = feat.feature_matrix(bars).where(F.col("symbol") != BENCHMARK)
+    return val.feature_signals(features, returns, FEATURES, names)
+
+
 def cross_validate(spark: SparkSession, data_dir: str, spec: models.TreeEnsemble,
                    final_fit: bool = True):
     """Standardized rows, folds, out-of-fold predictions, fold metrics and the

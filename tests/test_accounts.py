@@ -27,6 +27,8 @@ CASES = [
     ("sector_weights", accounts.SECTOR_WEIGHTS_SQL, ["account_id", "sector"]),
     ("risk_flags", accounts.RISK_FLAGS_SQL, ["account_id"]),
     ("report_risk_metrics", accounts.REPORT_RISK_METRICS_SQL, ["account_id"]),
+    ("historical_simulation_risk", accounts.HISTORICAL_SIMULATION_RISK_SQL, ["account_id"]),
+    ("execution_cost_report", accounts.EXECUTION_COST_REPORT_SQL, ["account_id", "month"]),
     ("report_order_summary", accounts.REPORT_ORDER_SUMMARY_SQL, ["account_id"]),
 ]
 
