@@ -59,13 +59,14 @@ class WeeklyRun:
 def run_weekly_training(spark: SparkSession, data_dir: str, model_type: str = "gbt",
                         out_dir: str | None = None, dry_run: bool = False,
                         allow_weak: bool = False, snapshot_days: int = 365,
-                        spec: models.TreeEnsemble | None = None) -> WeeklyRun:
+                        spec: models.TreeEnsemble | None = None, benchmark: str = BENCHMARK) -> WeeklyRun:
     """Build the training rows, cross-validate, gate, fit the final model and
     record the run.  A dry run fits and validates but writes nothing.  ``spec``
-    replaces the usual settings of ``model_type``."""
+    replaces the usual settings of ``model_type``; excess returns are measured by
+    ``benchmark``."""
     started = time.time()
     spec = spec or models.ENSEMBLES[model_type]
-    train = modeling.training_rows(spark, data_dir)
+    train = modeling.training_rows(spark, data_dir, benchmark=benchmark)
     counts = train.agg(F.count("*").alias("n"), F.countDistinct("symbol").alias("s")).first()
     if counts.n == 0:
         result = spark.createDataFrame(
@@ -104,6 +105,23 @@ def run_weekly_training(spark: SparkSession, data_dir: str, model_type: str = "g
     return WeeklyRun(result, report, target, model_path)
 
 
+def most_traded(bars: DataFrame) -> list[str]:
+    """The usual benchmark and, of the other symbols, the one with the largest total volume."""
+    volumes = bars.where(F.col("symbol") != BENCHMARK).groupBy("symbol").agg(F.sum("volume").alias("volume"))
+    return [BENCHMARK, *(r.symbol for r in volumes.orderBy(F.desc("volume"), "symbol").take(1))]
+
+
+def weekly_training_by_benchmark(spark: SparkSession, data_dir: str, benchmarks: list[str] | None = None,
+                                 spec: models.TreeEnsemble | None = None) -> DataFrame:
+    """The weekly training, run in full for each benchmark, to choose what excess returns are
+    measured by.  Each run stores its own model; a benchmark without bars gives ``no_data``."""
+    benchmarks = most_traded(clean(spark, data_dir)) if benchmarks is None else benchmarks
+    rows = [(name, *run_weekly_training(spark, data_dir, spec=spec, benchmark=name).result.drop("model_type").first())
+            for name in dict.fromkeys(benchmarks)]
+    schema = T.StructType([T.StructField("benchmark", T.StringType()), *WEEKLY_RESULT.fields[:-1]])
+    return spark.createDataFrame(rows, schema).fillna(0, ["n_folds"])
+
+
 def train_and_register(spark: SparkSession, data_dir: str, registry: DataFrame | None = None,
                        out_dir: str | None = None, dry_run: bool = False,
                        spec: models.TreeEnsemble = models.ENSEMBLES["gbt"]) -> DataFrame:

@@ -20,9 +20,9 @@ from quantpanel.session import materialize, run_dir
 FEATURES = feat.FEATURES
 
 
-def _dataset(bars: DataFrame) -> DataFrame:
+def _dataset(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     fwd = lab.forward_return(bars, 5)
-    return lab.training_dataset(feat.feature_matrix(bars), lab.excess_return(fwd, BENCHMARK, 5))
+    return lab.training_dataset(feat.feature_matrix(bars), lab.excess_return(fwd, benchmark, 5))
 
 
 def null_ratio_screen(spark: SparkSession, data_dir: str, max_na: float = 0.10) -> DataFrame:
@@ -41,13 +41,14 @@ def cross_sectional_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.cross_sectional(_dataset(clean(spark, data_dir)), FEATURES)
 
 
-def training_rows(spark: SparkSession, data_dir: str, until: date | None = None) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, until: date | None = None,
+                  benchmark: str = BENCHMARK) -> DataFrame:
     """The standardized training rows, stored once for folds and fits; with
     ``until``, from bars up to that date only."""
     bars = clean(spark, data_dir)
     if until is not None:
         bars = bars.filter(F.to_date("bar_time") <= F.lit(until))
-    return materialize(prep.cross_sectional(_dataset(bars), FEATURES))
+    return materialize(prep.cross_sectional(_dataset(bars, benchmark), FEATURES))
 
 
 def purged_kfold_split(spark: SparkSession, data_dir: str, k: int = 3, gap: int = 5) -> DataFrame:
@@ -213,12 +214,12 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str,
 
 def weekly_model_training(spark: SparkSession, data_dir: str, model_type: str = "gbt",
                           out_dir: str | None = None, dry_run: bool = False,
-                          allow_weak: bool = False) -> DataFrame:
+                          allow_weak: bool = False, benchmark: str = BENCHMARK) -> DataFrame:
     """The weekly job: features and labels from all bars, cross-validation, a
     final fit, the gate, and the artifacts (model, metadata, report, snapshot)."""
     from quantpanel.plans.jobs import run_weekly_training
     return run_weekly_training(spark, data_dir, model_type=model_type, out_dir=out_dir,
-                               dry_run=dry_run, allow_weak=allow_weak).result
+                               dry_run=dry_run, allow_weak=allow_weak, benchmark=benchmark).result
 
 
 def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
