@@ -91,3 +91,18 @@ def test_daily_run_and_its_failure_path(spark, folder, tmp_path, monkeypatch):
     error = spark.read.parquet(str(tmp_path / "bad/failure/error")).first()
     assert (error.run_date, error.message) == (last, "no bars today")
     assert spark.read.parquet(str(tmp_path / "bad/failure/cancellations")).count() > 0
+
+
+def test_boosted_models_grow_in_shared_jobs_whatever_the_partitions(spark, planted):
+    def fitted(rows, conditions, group):
+        spark.sparkContext.setJobGroup(group, group)
+        found = models.fit_each(rows, conditions, models.TreeEnsemble("gbt", leaf_share=0.1, trees=6))
+        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    early = F.col("bar_time") < F.timestamp_seconds(F.lit(50 * 86400))
+    (alone,), jobs_alone = fitted(planted.where(early), [F.lit(True)], "alone")
+    several, jobs_several = fitted(planted.repartition(7), [~early, early, F.lit(True)], "several")
+    spark.sparkContext.setJobGroup("rest", "rest")
+    assert jobs_several < 2 * jobs_alone
+    assert alone.stages[-1].nodes.equals(several[1].stages[-1].nodes)
+    assert not alone.stages[-1].nodes.equals(several[2].stages[-1].nodes)
