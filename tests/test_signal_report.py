@@ -44,3 +44,8 @@ def test_ties_and_missing_horizons(spark):
     # The two lowest share rank 1.5, which is beyond one fifth of five, so there is no lowest fifth.
     assert got[1].n_dates == 1 and got[1].spread_mean is None
     assert got[1].ic_mean == pytest.approx(pd.Series([1.5, 1.5, 3, 4, 5]).corr(pd.Series([1, 2, 3, 4, 5.0])))
+
+
+def test_bars_are_not_copied_for_each_feature_and_horizon(spark, sf0001, capsys):
+    modeling.feature_signal_report(spark, sf0001).explain()
+    assert "Generate inline" not in capsys.readouterr().out
