@@ -1,6 +1,7 @@
 """Portfolio values, PnL by symbol and report figures over time against plain versions."""
 
 import os
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -73,3 +74,16 @@ def test_report_history_matches_a_report_of_each_date(spark, data_root, name):
             n, rate = orders.loc[account] if account in orders.index else (0, 0.0)
             assert (row.n_orders, row.fill_rate) == (n, pytest.approx(rate))
     got.unpersist()
+
+
+def test_report_history_spreads_accounts_by_their_points(spark, monkeypatch, capsys):
+    """Invented equity of 40 accounts over 10 days."""
+    points = spark.range(400).selectExpr("id % 40 AS account_id", "timestamp_seconds(86400 * (id div 40)) AS ts", "100D + id AS equity",
+                                         "0D AS cash", "0D AS buying_power")
+    sessions = points.selectExpr("to_date(ts) AS session_date").distinct()
+    orders = spark.createDataFrame([], "account_id long, order_id long, submitted_at timestamp, status string")
+    monkeypatch.setattr(performance, "SEEN_POINTS", 50)
+    reports = performance.report_history(points, points.limit(0), sessions, orders, 30)
+    reports.explain()
+    assert re.search(r"hashpartitioning\(account_id#\w+, 9\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert reports.count() == 400
