@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quantpanel.operators import models, preprocess, validation
+from quantpanel.operators import boosting, models, preprocess, validation
 from quantpanel.operators.features import FEATURES
 from quantpanel.plans import jobs
 
@@ -106,3 +106,21 @@ def test_boosted_models_grow_in_shared_jobs_whatever_the_partitions(spark, plant
     assert jobs_several < 2 * jobs_alone
     assert alone.stages[-1].nodes.equals(several[1].stages[-1].nodes)
     assert not alone.stages[-1].nodes.equals(several[2].stages[-1].nodes)
+
+
+def test_one_job_grows_a_tree_that_equals_one_grown_level_by_level(spark, planted, monkeypatch):
+    def fitted(group):
+        spark.sparkContext.setJobGroup(group, group)
+        (model,) = models.fit_each(planted, [F.lit(True)], models.TreeEnsemble("gbt", leaf_share=0.02, trees=12))
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        spark.sparkContext.setJobGroup("rest", "rest")
+        return model.stages[-1].nodes, jobs_run
+
+    whole, few = fitted("whole trees")
+    monkeypatch.setattr(boosting, "MOST_GRIDS", 0)  # tasks add up the grids
+    assert whole.equals(fitted("added by tasks")[0])
+    monkeypatch.setattr(boosting, "GRID_CELLS", 0)
+    by_level, many = fitted("levels")
+    assert whole.equals(by_level) and 2 * few < many
+    splits = whole[(whole["tree"] > 0) & (whole["child"] >= 0)]
+    assert splits.groupby("tree")["feature"].nunique().max() <= 3
