@@ -124,3 +124,15 @@ def test_one_job_grows_a_tree_that_equals_one_grown_level_by_level(spark, plante
     assert whole.equals(by_level) and 2 * few < many
     splits = whole[(whole["tree"] > 0) & (whole["child"] >= 0)]
     assert splits.groupby("tree")["feature"].nunique().max() <= 3
+
+
+def test_a_forest_fitted_in_parts_is_the_mean_of_all_its_trees(spark, planted, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "FOREST_TREES", 2)
+    model = models.fit_final(planted, models.TreeEnsemble("random_forest", leaf_share=0.05, trees=5))
+    forests = model.stages[1:-1]
+    assert [f.getNumTrees for f in forests] == [2, 2, 1]
+    models.save_bundle(models.bundle(model, SMALL, {}), str(tmp_path / "forest"))
+    rows = models.load_bundle(spark, str(tmp_path / "forest")).model.transform(planted.limit(20)).collect()
+    for row in rows:
+        each = [tree.predict(row.features) for f in forests for tree in f.trees]
+        assert np.isclose(row.prediction, np.mean(each))
