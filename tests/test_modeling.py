@@ -126,6 +126,30 @@ def test_one_job_grows_a_tree_that_equals_one_grown_level_by_level(spark, plante
     assert splits.groupby("tree")["feature"].nunique().max() <= 3
 
 
+def test_a_round_of_boosted_trees_takes_one_job(spark, planted):
+    def jobs_run(trees):
+        spark.sparkContext.setJobGroup(f"{trees} trees", "rounds")
+        models.fit_each(planted, [F.lit(True)], models.TreeEnsemble("gbt", leaf_share=0.1, trees=trees))
+        found = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{trees} trees"))
+        spark.sparkContext.setJobGroup("rest", "rest")
+        return found
+
+    assert jobs_run(31) - jobs_run(11) == 2
+
+
+def test_scores_are_the_sums_of_the_leaves_that_rows_reach(spark, planted):
+    (model,) = models.fit_each(planted, [F.lit(True)], models.TreeEnsemble("gbt", leaf_share=0.05, trees=15))
+    trees = [nodes.set_index("node") for _, nodes in model.stages[-1].nodes.groupby("tree")]
+    for row in model.transform(planted.limit(30)).collect():
+        total = 0.0
+        for nodes in trees:
+            at = 0
+            while nodes.child[at] >= 0:
+                at = nodes.child[at] + int(np.float32(row[FEATURES[nodes.feature[at]]]) > nodes.threshold[at])
+            total += nodes.value[at]
+        assert row.prediction == pytest.approx(total, abs=1e-12)
+
+
 def test_a_forest_fitted_in_parts_is_the_mean_of_all_its_trees(spark, planted, tmp_path, monkeypatch):
     monkeypatch.setattr(models, "FOREST_TREES", 2)
     model = models.fit_final(planted, models.TreeEnsemble("random_forest", leaf_share=0.05, trees=5))
