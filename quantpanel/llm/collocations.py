@@ -18,6 +18,8 @@ time.  An empty table gives an empty one, and other columns are not looked at.
 
 from __future__ import annotations
 
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,6 +36,8 @@ TOP = 2000
 SCALE = 1_000_000
 RUN = 1 << 20            # words in a sorted run
 BITS = 21                # per word number within a run
+SLICE = 1 << 17          # n-grams dealt to shares at a time
+SENT = 8                 # shares that leave a task at a time
 PART_BYTES = 16_000_000  # of text whose n-grams one task merges
 BREAKS = np.frombuffer(b".,;:!?\n\x0b\x0c\r", dtype=np.uint8)
 NO_LANGUAGE = "und"
@@ -80,17 +84,19 @@ def shares(vocabulary: pa.Array, grams: np.ndarray, counts: np.ndarray, parts: i
     """Cut a sorted run into the shares (part, words, n-grams, counts) of the merging tasks."""
     (block,) = blocks(vocabulary, 1 << 62)
     hashes = np.concatenate([np.zeros(1, np.uint64), block.hashes(block.bounds[:-1], block.bounds[1:])])
-    numbers = word_numbers(grams)
-    first, second, third = hashes[numbers]
-    part = (mix(mix(mix(first) + second) + third) % np.uint64(parts)).astype(np.int64)
+    part = np.empty(len(grams), dtype=np.int32)
+    for at in range(0, len(grams), SLICE):
+        first, second, third = hashes[word_numbers(grams[at:at + SLICE])]
+        part[at:at + SLICE] = mix(mix(mix(first) + second) + third) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
     bounds = np.searchsorted(part[order], np.arange(parts + 1))
     for p in np.flatnonzero(np.diff(bounds)):
         own = order[bounds[p]:bounds[p + 1]]
+        numbers = word_numbers(grams[own])
         used = np.zeros(len(vocabulary) + 1, dtype=bool)
-        used[numbers[:, own]] = True
+        used[numbers] = True
         used[0] = False
-        one, two, three = (np.cumsum(used) * used)[numbers[:, own]].astype(np.uint64)
+        one, two, three = (np.cumsum(used) * used)[numbers].astype(np.uint64)
         packed = (one << np.uint64(2 * BITS)) | (two << np.uint64(BITS)) | three
         words = b"\t".join(vocabulary.filter(pa.array(used[1:])).to_pylist())
         yield p, words, packed.astype("<u8").tobytes(), counts[own].astype("<u4").tobytes()
@@ -100,8 +106,8 @@ def merged_runs(runs: list[tuple[bytes, bytes, bytes]], min_count: int) -> tuple
     """Frequent phrases of merged runs, their sizes and counts, and the number of all words."""
     lists = [pa.array(words.split(b"\t"), pa.binary()) for words, _, _ in runs]
     vocabulary, number = in_order(pa.concat_arrays(lists))
-    own = np.split(number, np.cumsum([len(x) for x in lists])[:-1])
-    grams = np.concatenate([np.append(0, ids)[word_numbers(np.frombuffer(g, "<u8"))]
+    own = np.split(number.astype(np.int32), np.cumsum([len(x) for x in lists])[:-1])
+    grams = np.concatenate([np.append(np.int32(0), ids)[word_numbers(np.frombuffer(g, "<u8"))]
                             for ids, (_, g, _) in zip(own, runs)], axis=1)
     counts = np.concatenate([np.frombuffer(n, "<u4") for *_, n in runs]).astype(np.int64)
     order = np.lexsort(grams[::-1])
@@ -135,8 +141,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
                 for at in range(0, len(words), RUN):
                     ahead = slice(at, at + RUN + 2)
                     run = sorted_run(words[ahead], linked[ahead], RUN)
-                    rows = [(lang, *share) for share in shares(*run, parts)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+                    for few in batched(shares(*run, parts), SENT):
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*((lang, *share) for share in few))], names)
             held.clear()
 
         size = 0

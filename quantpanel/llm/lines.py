@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantpanel.llm.store import read, stored
+from quantpanel.llm.store import read, stored, write
 from quantpanel.llm.text import Block, blocks, mix
 from quantpanel.session import run_dir, ship_package
 
@@ -81,7 +81,7 @@ class LineRuns:
 
     def _write(self, run: DataFrame, level: int) -> None:
         path = f"{self.path}/run-{uuid.uuid4().hex}"
-        run.sortWithinPartitions("key").write.parquet(path)
+        write(run.sortWithinPartitions("key"), path)
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(path)

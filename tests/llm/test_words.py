@@ -5,10 +5,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from quantpanel.llm import byte_bpe, collocations, spelling
+from quantpanel.llm.store import stored
 
 SCHEMA = "doc_id long, text string, lang string, word string, n long, root string"  # names that operators use too
 
@@ -119,3 +121,23 @@ def test_empty_tables_give_empty_results(spark):
     assert collocations.collocations(empty).isEmpty()
     assert spelling.spelling_variants(empty).isEmpty()
     assert byte_bpe.decode_documents(byte_bpe.encode_documents(empty, path), path).isEmpty()
+
+
+def test_tasks_get_short_batches_while_a_table_is_written(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)])], ["n"])
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name, None)
+    got = [r.n for r in stored(spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n long"), "sizes").collect()]
+    assert sum(got) == 5000 and max(got) <= 2000 and spark.conf.get(name, None) == before
+
+
+def test_few_shares_leave_a_task_at_a_time():
+    words = pa.array([b"w%d" % (i % 500) for i in range(4000)])
+    run = collocations.sorted_run(words, np.ones(4000, dtype=bool), 3998)
+    found = list(collocations.shares(*run, 40))
+    assert len({p for p, *_ in found}) == len(found) > collocations.SENT
+    counts = sum(int(np.frombuffer(n, "<u4").sum()) for *_, n in found)
+    assert counts == run[2].sum()
