@@ -7,17 +7,18 @@ one row per trading session, which bounds it by the calendar rather than by
 the size of the data.
 
 The Wilder average is recursive; Spark SQL has no recursive window, so it runs
-as one Arrow-batched ``applyInPandas`` pass per symbol (an exact, linear
+as one ``applyInArrow`` pass per symbol (an exact, linear
 exponential filter).  Everything else is built-in window functions.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quantpanel.functions import finite_or_null
+from quantpanel.functions import finite_or_null, nan_to_null
 from quantpanel.session import ship_package
 
 KEYS = ["symbol", "bar_time"]
@@ -99,14 +100,16 @@ def wilder_smooth(df: DataFrame, window: int = 14, drop_inputs: bool = True) ->
     schema = _wilder_schema(df, dropped)
     names = [f.name for f in schema.fields]
 
-    def smooth(pdf):
-        pdf = pdf.sort_values("bar_time", kind="stable")
-        pdf["avg_gain"] = pdf["gain"].ewm(alpha=alpha, adjust=False).mean()
-        pdf["avg_loss"] = pdf["loss"].ewm(alpha=alpha, adjust=False).mean()
-        return pdf[names]
+    def smooth(bars: pa.Table) -> pa.Table:
+        bars = bars.sort_by("bar_time")
+        for name in ("gain", "loss"):
+            mean = bars[name].to_pandas().ewm(alpha=alpha, adjust=False).mean()
+            bars = bars.append_column(f"avg_{name}", pa.Array.from_pandas(mean))
+        return bars.select(names)
 
     ship_package(df.sparkSession)
-    return df.groupBy("symbol").applyInPandas(smooth, schema)
+    known = df.select(*[nan_to_null(f.name).alias(f.name) if f.dataType == T.DoubleType() else f.name for f in df.schema.fields])
+    return known.groupBy("symbol").applyInArrow(smooth, schema)
 
 
 def wilder_average(bars: DataFrame, window: int = 14) -> DataFrame:

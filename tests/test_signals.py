@@ -70,6 +70,11 @@ def test_wilder_average_and_rsi_match_loop(spark, sf001, rsi_expected):
                         KEYS, rel=1e-9, abs_tol=1e-9)
 
 
+def test_wilder_averages_are_made_without_pandas_rows(spark, sf0001):
+    plan = signals.wilder_average(spark, sf0001)._jdf.queryExecution().toString()
+    assert "FlatMapGroupsInArrow" in plan and "FlatMapGroupsInPandas" not in plan
+
+
 def test_feature_matrix_rows_and_values(spark, sf001, rsi_expected):
     from tests.oracle import assert_frames_match
     fm = signals.feature_matrix(spark, sf001)
