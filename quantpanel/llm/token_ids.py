@@ -22,6 +22,7 @@ from quantpanel.llm.text import Block
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_PIECES = 300_000  # in each of two generations that a Python worker remembers
 TEXT_BYTES = 4 << 20  # of text per block, so that pieces repeat within it
+WORDS = 2_000  # encoded in one call, as the tokenizer takes some kilobytes for each
 WORD = re.compile(rb" ?[!-~\xc3-\xe0\x80-\xbf]+")  # surely without inner white space
 
 
@@ -157,8 +158,8 @@ class TokenEncoder(PieceEncoder):
                 words.append(piece)
             else:
                 self._learn_one(piece)
-        for at in range(0, len(words), 20_000):
-            part = words[at: at + 20_000]
+        for at in range(0, len(words), WORDS):
+            part = words[at: at + WORDS]
             text = b"\n".join([*part, b"."])
             if self.special.search(text):
                 for piece in part:

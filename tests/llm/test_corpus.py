@@ -9,12 +9,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from quantpanel.llm import (class_model, decontaminate, lines, ngram_join, packing, quality, store, substrings,
                             token_files, url_filter, warc)
-from quantpanel.llm.token_ids import tokenizer_path
+from quantpanel.llm.text import blocks
+from quantpanel.llm.token_ids import TokenEncoder, tokenizer_path
 
 SHARED = "all rights reserved by the owners of this page and of every copy"
 
@@ -130,6 +132,17 @@ def test_token_files_and_packing_hold_the_tokenizers_ids(spark, docs, tmp_path):
     assert max(ends.values()) <= 1024 and covered == {i: len(x) + 1 for i, x in ids.items()}
 
 
+def test_few_words_are_encoded_at_a_time(monkeypatch):
+    encoder, sizes = TokenEncoder(tokenizer_path()), []
+    learn = encoder._learn_words
+    monkeypatch.setattr(encoder, "_learn_words", lambda words, text: sizes.append(len(words)) or learn(words, text))
+    text = " ".join(f"word{i}" for i in range(5000))
+    (block,) = blocks(pa.array([text]))
+    ids, _ = encoder.encode(block)
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 5000 and max(sizes) <= 2000
+
+
 def test_codec_round_trip_with_escapes():
     rng = np.random.default_rng(1)
     for high in (1, 2, 60_000, 1 << 61, (1 << 64) - 1):
